@@ -1,0 +1,21 @@
+"""Join helpers: size-checked broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when its row count is proven below this bound;
+# above it the join stays a shuffle join (and AQE may still pick a broadcast
+# from runtime sizes).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else return it unchanged.
+
+    Meant for catalogue-sized tables read straight from files, where the count is
+    cheap; the count is the proof of the bound.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
