@@ -63,12 +63,16 @@ def running_total(
     order: Sequence[tuple[str, bool]],
     out: str,
     weight: str | Column | None = None,
+    agg: str = "sum",
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add column ``out``: the sum of ``weight`` (1 by default) over all rows up to and
-    including this one in ``order`` (list of (column, ascending), NULLs last).
+    """Add column ``out``: the sum (or, with ``agg="max"``, the maximum) of ``weight``
+    (1 by default) over all rows up to and including this one in ``order`` (list of
+    (column, ascending), NULLs last); with ``inclusive=False``, over the rows before it.
 
     With a total order and unit weight this is the 1-based row number.
     """
+    fn = {"sum": F.sum, "max": F.max}[agg]
     w = F.lit(1).cast("long") if weight is None else col(weight)
     keyed_cols = _sort_columns(df, order)
     keys = [k for k, _ in keyed_cols]
@@ -88,14 +92,19 @@ def running_total(
             bucket = bucket + _greater_than(keys, b).cast("int")
         keyed = keyed.withColumn("_b", bucket)
 
-    local = Window.partitionBy("_b").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = keyed.withColumn("_local", F.sum("_w").over(local))
+    end = Window.currentRow if inclusive else -1
+    local = Window.partitionBy("_b").orderBy(*keys).rowsBetween(Window.unboundedPreceding, end)
+    keyed = keyed.withColumn("_local", fn("_w").over(local))
     # One row per bucket: at most MAX_BUCKETS rows, so this small window is cheap.
-    totals = keyed.groupBy("_b").agg(F.sum("_w").alias("_tot"))
+    totals = keyed.groupBy("_b").agg(fn("_w").alias("_tot"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
-    result = keyed.join(F.broadcast(offsets.select("_b", "_off")), "_b").withColumn(out, F.col("_local") + F.col("_off"))
-    return result.drop("_b", "_w", "_local", "_off", *keys)
+    offsets = totals.withColumn("_off", fn("_tot").over(before))
+    result = keyed.join(F.broadcast(offsets.select("_b", "_off")), "_b")
+    if agg == "sum":
+        value = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_off"), F.lit(0))
+    else:
+        value = F.greatest(F.col("_local"), F.col("_off"))
+    return result.withColumn(out, value).drop("_b", "_w", "_local", "_off", *keys)
 
 
 def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], out: str = "rank") -> DataFrame:
@@ -103,14 +112,20 @@ def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], out: str = "ra
     return running_total(df, order, out).withColumn(out, F.col(out).cast("int"))
 
 
-def average_rank(df: DataFrame, value: str, out: str, descending: bool = True) -> DataFrame:
-    """Rank rows by ``value`` (descending by default); equal values share the average
-    of their positions, so 1, 2.5, 2.5, 4.  NULL values rank after all others.
+def value_ranks(df: DataFrame, value: str, out: str, descending: bool = True) -> DataFrame:
+    """One row per distinct ``value``: its average position when all rows of ``df`` are
+    sorted by it (descending by default), so equal values share 1, 2.5, 2.5, 4.
+    NULL values rank after all others.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
     ranked = running_total(counts, [(value, not descending)], "_upto", weight="_ties")
-    ranked = ranked.withColumn(out, (F.col("_upto") - F.col("_ties")) + (F.col("_ties") + 1) / 2.0)
-    return df.join(ranked.select(value, out), df[value].eqNullSafe(ranked[value]), "left").drop(ranked[value])
+    return ranked.select(value, ((F.col("_upto") - F.col("_ties")) + (F.col("_ties") + 1) / 2.0).alias(out))
+
+
+def average_rank(df: DataFrame, value: str, out: str, descending: bool = True) -> DataFrame:
+    """Add ``out``: the average rank of each row's ``value`` (see :func:`value_ranks`)."""
+    ranks = value_ranks(df, value, out, descending).withColumnRenamed(value, "_value")
+    return df.join(ranks, df[value].eqNullSafe(ranks["_value"]), "left").drop("_value")
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, out: str = "rank") -> DataFrame:
