@@ -142,3 +142,22 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w).cast("int")).filter(F.col(out) <= k)
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]], out: str = "rank") -> DataFrame:
+    """Row number 1..n within each group in ``order`` (a total order per group), without
+    sorting a whole group in one task: a global running count over (group, order)
+    minus the rows of the groups before.
+    """
+    pos = running_total(df, [(g, True) for g in group] + list(order), "_pos")
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    starts = running_total(sizes, [(g, True) for g in group], "_start", weight="_size", inclusive=False)
+    starts = starts.select(*[F.col(g).alias(f"_g_{g}") for g in group], "_start")
+    cond = None
+    for g in group:
+        c = pos[g].eqNullSafe(starts[f"_g_{g}"])
+        cond = c if cond is None else cond & c
+    joined = pos.join(starts, cond, "left")
+    return joined.withColumn(out, (F.col("_pos") - F.coalesce(F.col("_start"), F.lit(0))).cast("int")).drop(
+        "_pos", "_start", *[f"_g_{g}" for g in group]
+    )
