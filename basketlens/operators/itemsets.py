@@ -81,7 +81,9 @@ def _frequent_items(items: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def apriori(items: DataFrame, min_count: int, n: int, max_len: int | None = None) -> DataFrame:
+def apriori(
+    items: DataFrame, min_count: int | DataFrame, n: int | None = None, max_len: int | None = None, group: str | None = None
+) -> DataFrame:
     """Level-wise mining over long-form baskets ``(order_id, item)`` (distinct rows).
 
     Level k keeps the occurrence table ``(order_id, items, last)`` of frequent k-sets
@@ -89,52 +91,66 @@ def apriori(items: DataFrame, min_count: int, n: int, max_len: int | None = None
     than ``last`` on ``order_id``, drops extensions with an infrequent k-subset
     (classic candidate pruning, done as a semi-join against level k), counts, and
     keeps the frequent ones.
+
+    With ``group`` (a column of ``items`` naming each basket's group, such as a
+    customer segment) every key carries the group, and ``min_count`` is a DataFrame
+    ``(group, min_count)``: each group is mined against its own baskets.  The result
+    then has the group column and no support (see :func:`grouped_support`).
     """
     spark = items.sparkSession
-    f1 = cut(_frequent_items(items, min_count))
-    long = items.filter(F.col("item").isNotNull()).join(f1.select("item"), "item", "left_semi")
-    long = cut(long.repartition("order_id"))
-    levels = [f1.select(F.array("item").alias("items"), "count")]
-    occ = cut(long.select("order_id", F.array("item").alias("items"), F.col("item").alias("last")))
-    frequent = levels[0]
+    keys = [group] if group else []
+    clean = items.filter(F.col("item").isNotNull())
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        if isinstance(min_count, DataFrame):
+            return counted.join(F.broadcast(min_count), keys).filter(F.col("count") >= F.col("min_count")).drop("min_count")
+        return counted.filter(F.col("count") >= min_count)
+
+    f1 = cut(frequent(clean.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("count"))))
+    long = cut(clean.join(f1.select(*keys, "item"), [*keys, "item"], "left_semi").repartition("order_id"))
+    levels = [f1.select(*keys, F.array("item").alias("items"), "count")]
+    occ = cut(long.select(*keys, "order_id", F.array("item").alias("items"), F.col("item").alias("last")))
+    current = levels[0]
     k = 1
     while max_len is None or k < max_len:
-        ext = occ.join(long.withColumnRenamed("item", "next"), "order_id").filter(F.col("next") > F.col("last"))
-        ext = ext.select("order_id", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last"))
+        nxt = long.select("order_id", F.col("item").alias("next"))
+        ext = occ.join(nxt, "order_id").filter(F.col("next") > F.col("last"))
+        ext = ext.select(*keys, "order_id", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last"))
         if k >= 2:
-            # Prune: every k-subset dropping one of the first k items must be frequent.
-            ext = _prune_by_subsets(ext, frequent, k)
-        counts = cut(ext.groupBy("items").agg(F.count(F.lit(1)).alias("count")).filter(F.col("count") >= min_count))
+            ext = _prune_by_subsets(ext, current, k, keys)
+        counts = cut(frequent(ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("count"))))
         if counts.isEmpty():
             break
-        occ_next = cut(ext.join(counts.select("items"), "items", "left_semi"))
-        occ, frequent = occ_next, counts
+        occ = cut(ext.join(counts.select(*keys, "items"), [*keys, "items"], "left_semi"))
+        current = counts
         levels.append(counts)
         k += 1
     result = levels[0]
     for lv in levels[1:]:
         result = result.unionByName(lv)
+    if group:
+        return result.select(group, F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
+                             F.col("count").cast("long").alias("count"))
     return _finish(result, n) if n else _finish(spark.createDataFrame([], "items array<string>, count long"), 1)
 
 
-def _prune_by_subsets(ext: DataFrame, frequent: DataFrame, k: int) -> DataFrame:
+def _prune_by_subsets(ext: DataFrame, frequent: DataFrame, k: int, keys: list[str]) -> DataFrame:
     """Keep extensions whose k-subsets (without position i, for i < k) are all frequent.
 
     The subset without the new last item is frequent by construction.
     """
-    cands = ext.select("items").distinct()
+    cands = ext.select(*keys, "items").distinct()
     subsets = cands.select(
-        "items",
-        F.posexplode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_p", "_drop"),
-    ).select("items", F.filter("items", lambda x, i: i != F.col("_drop")).alias("_sub"))
+        *keys, "items", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_drop"),
+    ).select(*keys, "items", F.filter("items", lambda x, i: i != F.col("_drop")).alias("_sub"))
     ok = (
-        subsets.join(frequent.select(F.col("items").alias("_sub")), "_sub", "left_semi")
-        .groupBy("items")
+        subsets.join(frequent.select(*keys, F.col("items").alias("_sub")), [*keys, "_sub"], "left_semi")
+        .groupBy(*keys, "items")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") == k)
-        .select("items")
+        .select(*keys, "items")
     )
-    return ext.join(ok, "items", "left_semi")
+    return ext.join(ok, [*keys, "items"], "left_semi")
 
 
 def eclat(items: DataFrame, min_count: int, n: int, max_len: int | None = None) -> DataFrame:
@@ -150,7 +166,7 @@ def eclat(items: DataFrame, min_count: int, n: int, max_len: int | None = None)
     f1 = _frequent_items(clean, min_count)
     bits1 = (
         clean.join(f1.select("item"), "item", "left_semi")
-        .groupBy("item", (F.col("order_id") >> BLOCK_BITS).alias("block"))
+        .groupBy("item", F.shiftright(F.col("order_id"), BLOCK_BITS).alias("block"))
         .agg(F.bit_or(F.expr("shiftleft(cast(1 as bigint), cast(order_id & 63 as int))")).alias("bits"))
     )
     bits1 = cut(bits1.repartition("block"))

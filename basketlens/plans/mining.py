@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import item_label
+from ..functions.lineage import cut
 from ..functions.ordering import global_rank, top_n
 from ..operators import baskets as B
 from ..operators import itemsets as I
@@ -180,3 +181,129 @@ def eclat_demo(spark: SparkSession, base_dir: str, top_n_products: int = 100, sa
     sets = I.eclat(items, I.min_count_floor(min_support, n), n)
     labelled = sets.select(item_label("items").alias("itemset"), "support", F.col("count").alias("support_count"))
     return global_rank(labelled, [("support", False), ("itemset", True)]).select("rank", "itemset", "support", "support_count")
+
+
+VALIDATED_COLUMNS = [
+    "rank", "antecedents_str", "consequents_str", "support", "confidence", "lift", "consequent_popularity",
+    "val_support", "support_gap",
+]
+
+
+def _holdout(t: Tables) -> tuple[DataFrame, DataFrame]:
+    train, val = B.holdout_split(_top_baskets(t, None))
+    return train.persist(), val.persist()
+
+
+def validated_rules(
+    t: Tables, min_support: float = 0.003, min_confidence: float = 0.2, min_lift: float = 1.2, max_popularity: float = 0.10
+) -> tuple[DataFrame, DataFrame, int]:
+    """Rules mined on the training baskets, without popular consequents, with their
+    support on the held-out baskets; also the training baskets and their count."""
+    train, val = _holdout(t)
+    n = I.basket_count(train)
+    sets = I.fpgrowth(B.baskets_from_items(train), I.min_count_ceiling(min_support, n), n).persist()
+    rules = R.association_rules(sets, n, min_confidence=min_confidence, min_lift=min_lift)
+    singles = sets.filter(F.col("size") == 1).select(F.element_at("items", 1).alias("item"), "support")
+    rules = R.consequent_popularity(rules, singles).filter(F.col("consequent_popularity") < max_popularity)
+    rules = R.label_rules(R.validate_rules(rules, val))
+    return rules, train, n
+
+
+def mine_validated_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules mined on 80% of baskets, popular consequents dropped, measured on the other 20%."""
+    rules, _, _ = validated_rules(Tables(spark, base_dir))
+    out = rules.select(*VALIDATED_COLUMNS[1:])
+    return global_rank(
+        out, [("lift", False), ("confidence", False), ("support", False), ("antecedents_str", True), ("consequents_str", True)]
+    ).select(*VALIDATED_COLUMNS)
+
+
+def write_validated_rules(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the validated rule table and its one-to-one rules ordered by lift, then confidence."""
+    ranked = mine_validated_rules(spark, base_dir).persist()
+    one = ranked.filter(~F.col("antecedents_str").contains(", ") & ~F.col("consequents_str").contains(", "))
+    one = one.orderBy(F.col("lift").desc(), F.col("confidence").desc(), "antecedents_str", "consequents_str")
+    save_dataframe(ranked, f"{out_dir}/association_rules_final")
+    save_dataframe(one, f"{out_dir}/association_rules_final_one_to_one")
+    return {"association_rules_final": ranked, "one_to_one": one}
+
+
+def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of training items that are the antecedent of a one-to-one validated rule."""
+    rules, train, _ = validated_rules(Tables(spark, base_dir))
+    covered = R.one_to_one(rules).agg(F.count_distinct("antecedents").alias("covered_items"))
+    items = train.filter(F.col("item").isNotNull()).agg(F.count_distinct("item").alias("training_items"))
+    return covered.crossJoin(items).select(
+        "covered_items", "training_items",
+        F.try_divide(F.col("covered_items").cast("double"), F.col("training_items").cast("double")).alias("coverage"),
+    )
+
+
+SWEEP_SUPPORTS = (0.001, 0.002, 0.003, 0.005)
+
+
+def support_sweep(spark: SparkSession, base_dir: str, supports=SWEEP_SUPPORTS, min_confidence: float = 0.2) -> DataFrame:
+    """Item set and rule counts at several minimum supports; mined once at the lowest."""
+    train, _ = _holdout(Tables(spark, base_dir))
+    n = I.basket_count(train)
+    thresholds = [(float(s), I.min_count_ceiling(s, n)) for s in supports]
+    lowest = min(c for _, c in thresholds)
+    sets = I.fpgrowth(B.baskets_from_items(train), lowest, n).persist()
+    rules = R.association_rules(sets, n, min_confidence=min_confidence)
+    grid = spark.createDataFrame(thresholds, "min_support double, min_count long")
+    set_counts = grid.join(sets.select("count"), F.col("count") >= F.col("min_count"), "left").groupBy("min_support").agg(
+        F.count("count").alias("itemsets")
+    )
+    rule_counts = grid.join(rules.select("count"), F.col("count") >= F.col("min_count"), "left").groupBy("min_support").agg(
+        F.count("count").alias("num_rules")
+    )
+    return set_counts.join(rule_counts, "min_support").orderBy("min_support")
+
+
+def compare_miners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pattern growth on all training baskets against level-wise mining on a 5,000-basket sample."""
+    t = Tables(spark, base_dir)
+    rules, train, n = validated_rules(t)
+    fp_sets = I.fpgrowth(B.baskets_from_items(train), I.min_count_ceiling(0.003, n), n)
+    sample = B.sample_baskets(train, 5000).persist()
+    sets, sample_rules, n_sample = _sample_rules(sample, 0.01, 0.2)
+    rows = [
+        ("fpgrowth", n, 0.003, fp_sets.count(), rules.count()),
+        ("apriori", n_sample, 0.01, sets.count(), sample_rules.count()),
+    ]
+    return spark.createDataFrame(rows, "miner string, baskets long, min_support double, itemsets long, rules long")
+
+
+def segment_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long-form baskets ``(segment, order_id, item)`` of the fact: each order in its
+    user's customer segment, unnamed lines and orders without a segment dropped."""
+    from . import customers as jobs
+
+    t = Tables(spark, base_dir)
+    seg = jobs.segments(t).select("user_id", F.col("cluster").alias("segment"))
+    f = jobs.fact(t).filter(F.col("product_name").isNotNull() & F.col("user_id").isNotNull())
+    return f.join(seg, "user_id").select("segment", "order_id", F.col("product_name").alias("item")).distinct()
+
+
+def mine_rules_by_segment(spark: SparkSession, base_dir: str, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
+    """Association rules mined inside each customer segment, against that segment's baskets."""
+    items = cut(segment_baskets(spark, base_dir))
+    counts = items.groupBy("segment").agg(F.count_distinct("order_id").alias("_n")).collect()
+    thresholds = spark.createDataFrame(
+        [(r["segment"], I.min_count_ceiling(min_support, r["_n"]), r["_n"]) for r in counts],
+        "segment int, min_count long, _n long",
+    )
+    sets = I.apriori(items, thresholds.select("segment", "min_count"), group="segment").join(
+        F.broadcast(thresholds.select("segment", "_n")), "segment"
+    )
+    rules = R.association_rules(sets, "_n", min_confidence=min_confidence, group="segment")
+    return rules.select("segment", "antecedents", "consequents", "support", "confidence", "lift")
+
+
+def write_rules_by_segment(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write one CSV rule file per segment, named rules_segment_<id>.csv."""
+    rules = mine_rules_by_segment(spark, base_dir).persist()
+    for r in rules.select("segment").distinct().collect():
+        part = rules.filter(F.col("segment") == r["segment"]).drop("segment")
+        save_dataframe(part, f"{out_dir}/rules_segment_{r['segment']}.csv", fmt="csv")
+    return rules

@@ -69,7 +69,7 @@ def read_segment_rule_files(spark, folder: str) -> DataFrame:
     """Read every ``rules_segment_<id>.csv`` under ``folder``, naming each row's file."""
     df = spark.read.csv(f"{folder}/rules_segment_*.csv", header=True, quote='"', escape='"')
     return df.select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"(rules_segment_.*\.csv)", 1).alias("file_name"),
+        F.regexp_extract(F.col("_metadata.file_path"), r"(rules_segment_[^/]*\.csv)", 1).alias("file_name"),
         "antecedents", "consequents",
         F.col("support").cast("double"), F.col("confidence").cast("double"), F.col("lift").cast("double"),
     )
