@@ -19,6 +19,7 @@ from ..functions.lineage import cut
 from ..functions.ordering import rank_within, top_per_group
 
 PAD_DEPTH = 64
+NO_DEPARTMENT = "\u0000"
 BLOCK = 4096
 
 
@@ -29,9 +30,11 @@ def _trimmed(x: Column) -> Column:
 
 def cart_items(cart_requests: DataFrame) -> DataFrame:
     """One row per distinct cart: ``(cart_id, user_id, items)`` with the trimmed,
-    non-empty comma-separated pieces of its text in typed order (re-sent copies
-    carry the same text, so the first received copy stands for the cart)."""
-    first = cart_requests.dropDuplicates(["cart_id"])
+    non-empty comma-separated pieces of its text in typed order.  A re-sent cart
+    counts once: its first received copy stands for it."""
+    first = cart_requests.groupBy("cart_id").agg(
+        F.min(F.struct("received_at", "cart_text", "user_id")).alias("_f")
+    ).select("cart_id", "_f.user_id", "_f.cart_text")
     pieces = F.transform(F.split(F.coalesce(F.col("cart_text"), F.lit("")), ",", -1), _trimmed)
     return first.select("cart_id", "user_id", F.filter(pieces, lambda x: x != "").alias("items"))
 
@@ -171,7 +174,10 @@ def recommend_tiered(
     top_names = [r["name"] for r in ranked.filter(F.col("prank") <= pad_depth).orderBy("prank").collect()]
 
     # Department tier for carts without any matched rule.
-    depts = name_departments.select(F.col("product_name").alias("name"), "department").distinct()
+    # An unknown (NULL) department is a department of its own: names without one share it.
+    depts = name_departments.select(
+        F.col("product_name").alias("name"), F.coalesce(F.col("department"), F.lit(NO_DEPARTMENT)).alias("department")
+    ).distinct()
     known = live.select("cart_id", F.explode("items").alias("name")).join(depts, "name")
     cart_depts = known.select("cart_id", "department").distinct()
     has_known = known.select("cart_id").distinct().withColumn("_known", F.lit(True))
