@@ -1,83 +1,90 @@
 """Fuzzy matching of typed cart items to rule product names.
 
 score(t, v) is the matching-block ratio 2M / (len(t) + len(v)) of lower-cased
-texts (Python's ``difflib.SequenceMatcher`` with the name as first sequence and
-no junk heuristic).  Since M <= min(len), a pair can reach the cutoff c only if
-the shorter text is at least c / (2 - c) of the longer one, so terms are first
-joined only to names within that length band (an equi-join on the allowed
-lengths).  Terms left without a match get their best score from a second pass
-over every name.  The ratio itself runs in an Arrow-batched pandas UDF.
+texts: Python's ``difflib.SequenceMatcher`` with the name as first sequence, the
+typed item as second, and no junk heuristic.  A term's match is the name with
+the highest score (ties to the greater name) when that reaches the cutoff, and
+its score is the best over every name.
+
+The vocabulary is split into chunks of at most ``CHUNK`` names (one row each);
+every distinct term meets every chunk once, and an Arrow-batched pandas UDF
+finds the term's best name inside the chunk.  Within a chunk the two cheap
+upper bounds of the ratio (from lengths, then from character counts) are tried
+first, so the full ratio runs only for names that could still beat the best
+score found so far; the result is exact.
 """
 
 from __future__ import annotations
 
 import difflib
-from decimal import Decimal
+import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.lineage import cut
+CHUNK = 256
 
-
-@F.pandas_udf(T.DoubleType())
-def match_ratio(term: pd.Series, name: pd.Series) -> pd.Series:
-    """difflib matching-block ratio of (name, term), no junk characters."""
-    return pd.Series(
-        [difflib.SequenceMatcher(None, v, t, autojunk=False).ratio() for t, v in zip(term, name)], dtype="float64"
-    )
-
-
-def _length_band(n, p: int, q: int):
-    """Name lengths m for which 2 min(n, m) / (n + m) >= p / q is possible."""
-    if p == 0:
-        return F.lit(0), F.lit(1 << 20)
-    lo = F.ceil(n * p / (2 * q - p)).cast("int")
-    hi = F.floor(n * (2 * q - p) / p).cast("int")
-    return lo, hi
+BEST = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("name", T.StringType())])
 
 
-# Length bands widen in these steps for terms whose best score stays below the step.
-BAND_STEPS = (0.45, 0.3, 0.15, 0.0)
+def best_in_chunk(term: str, names: list[str], lowered: list[str]) -> tuple[float | None, str | None]:
+    """Best (score, name) of one term against one chunk, ties to the greater name."""
+    if not names:
+        return None, None
+    sm = difflib.SequenceMatcher(None, "", term, autojunk=False)
+    n = len(term)
+    # Length bound first: 2 min(n, m) / (n + m).
+    order = sorted(range(len(names)), key=lambda i: -(2.0 * min(n, len(lowered[i])) / (n + len(lowered[i]) or 1)))
+    best_score, best_name = -1.0, None
+    for i in order:
+        m = len(lowered[i])
+        bound = 2.0 * min(n, m) / (n + m) if n + m else 1.0
+        if bound < best_score:
+            break
+        sm.set_seq1(lowered[i])
+        if sm.quick_ratio() < best_score:
+            continue
+        s = sm.ratio()
+        if s > best_score or (s == best_score and (best_name is None or names[i] > best_name)):
+            best_score, best_name = s, names[i]
+    return best_score, best_name
 
 
-def _scored(t: DataFrame, v: DataFrame, threshold: float) -> DataFrame:
-    p, q = Decimal(str(threshold)).as_integer_ratio()
-    lo, hi = _length_band(F.col("_n"), p, q)
-    lengths = v.select("_m").distinct()
-    bounds = t.select("item", "_lt", F.greatest(lo, F.lit(0)).alias("_lo"), hi.alias("_hi"))
-    # Equi-join on the name lengths that can reach the threshold (few distinct lengths).
-    banded = bounds.join(F.broadcast(lengths), (F.col("_m") >= F.col("_lo")) & (F.col("_m") <= F.col("_hi")))
-    return banded.join(v, "_m").withColumn("_s", match_ratio("_lt", "_lv"))
+@F.pandas_udf(BEST)
+def chunk_best(terms: pd.Series, names: pd.Series, lowered: pd.Series) -> pd.DataFrame:
+    out = [best_in_chunk(t, list(n), list(lw)) for t, n, lw in zip(terms, names, lowered)]
+    return pd.DataFrame(out, columns=["score", "name"])
 
 
 def match_items(terms: DataFrame, vocabulary: DataFrame, cutoff: float = 0.6) -> DataFrame:
     """``(item, matched, score, is_match)`` for every distinct ``item`` of ``terms``
-    against the distinct ``name`` of ``vocabulary``; ties go to the greater name.
-
-    A term whose best score within the length band of threshold c is at least c
-    is settled, since names outside the band score below c.  Unsettled terms are
-    rescored in wider bands, down to every name.
-    """
-    t = cut(terms.select("item").distinct().withColumn("_lt", F.lower("item")).withColumn("_n", F.length("_lt")))
-    v = cut(vocabulary.select("name").distinct().withColumn("_lv", F.lower("name")).withColumn("_m", F.length("_lv")))
-    best = cut(_scored(t, v, cutoff).groupBy("item").agg(F.max(F.struct("_s", "name")).alias("_b")))
-    hit = best.filter(F.col("_b._s") >= F.lit(cutoff)).select(
-        "item", F.col("_b.name").alias("matched"), F.col("_b._s").alias("score"), F.lit(True).alias("is_match")
+    against the distinct ``name`` of ``vocabulary``."""
+    t = terms.select("item").distinct().withColumn("_lt", F.lower("item"))
+    # Scores depend on the lower-cased text only; spread the distinct texts over
+    # enough tasks for the Python work to run in parallel.
+    lowered_terms = t.select("_lt").distinct()
+    lowered_terms = lowered_terms.repartition(max(8, 4 * terms.sparkSession.sparkContext.defaultParallelism), "_lt")
+    v = vocabulary.select("name").distinct()
+    n_names = v.count()
+    chunks = max(1, math.ceil(n_names / CHUNK))
+    vchunks = (
+        v.withColumn("_c", F.pmod(F.xxhash64("name"), F.lit(chunks)))
+        .groupBy("_c")
+        .agg(F.collect_list("name").alias("_names"))
+        .withColumn("_lowered", F.transform("_names", F.lower))
+    )
+    # One row per chunk: at most ceil(names / CHUNK) rows of at most CHUNK names.
+    per_chunk = lowered_terms.crossJoin(F.broadcast(vchunks)).select(
+        "_lt", chunk_best("_lt", "_names", "_lowered").alias("_b")
+    )
+    best = per_chunk.groupBy("_lt").agg(F.max(F.struct(F.col("_b.score"), F.col("_b.name"))).alias("_best"))
+    found = t.join(best, "_lt", "left")
+    hit = F.coalesce(F.col("_best.score") >= F.lit(cutoff), F.lit(False))
+    return found.select(
+        "item",
+        F.when(hit, F.col("_best.name")).otherwise(F.col("item")).alias("matched"),
+        F.col("_best.score").alias("score"),
+        hit.alias("is_match"),
     )
-    misses = []
-    pending = t.join(hit.select("item"), "item", "left_anti")
-    for step in BAND_STEPS:
-        scores = cut(_scored(pending, v, step).groupBy("item").agg(F.max("_s").alias("score")))
-        settled = scores.filter(F.col("score") >= F.lit(step)) if step > 0 else scores
-        misses.append(settled)
-        pending = cut(pending.join(settled.select("item"), "item", "left_anti"))
-    # Left over only when the vocabulary is empty: no score.
-    misses.append(pending.select("item", F.lit(None).cast("double").alias("score")))
-    miss = misses[0]
-    for m in misses[1:]:
-        miss = miss.unionByName(m)
-    miss = miss.select("item", F.col("item").alias("matched"), "score", F.lit(False).alias("is_match"))
-    return hit.unionByName(miss)
