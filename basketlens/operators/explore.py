@@ -213,3 +213,13 @@ def approx_unique_products(lines: DataFrame, orders: DataFrame, rsd: float = 0.0
     return user_lines(lines, orders).groupBy("user_id").agg(
         F.approx_count_distinct("product_id", rsd).alias("unique_products_est"), F.count(F.lit(1)).alias("lines")
     )
+
+
+def basket_time_profile(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per (order_dow, order_hour_of_day): orders, and the mean basket size of the
+    orders that have lines (orders without lines count as orders, not as baskets)."""
+    sizes = basket_sizes(lines)
+    o = distinct_orders(orders).select("order_id", "order_dow", "order_hour_of_day")
+    return o.join(sizes, "order_id", "left").groupBy("order_dow", "order_hour_of_day").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("size").alias("mean_basket_size")
+    )

@@ -121,6 +121,9 @@ def apriori(
         counts = cut(frequent(ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("count"))))
         if counts.isEmpty():
             break
+        if max_len is not None and k + 1 >= max_len:
+            levels.append(counts)
+            break
         occ = cut(ext.join(counts.select(*keys, "items"), [*keys, "items"], "left_semi"))
         current = counts
         levels.append(counts)
@@ -188,6 +191,9 @@ def eclat(items: DataFrame, min_count: int, n: int, max_len: int | None = None)
         )
         if counts.isEmpty():
             break
+        if max_len is not None and k + 1 >= max_len:
+            levels.append(counts)
+            break
         nxt = cut(joined.join(counts.select("items"), "items", "left_semi"))
         cur = nxt
         levels.append(counts)

@@ -107,3 +107,9 @@ def order_level_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_unique_products(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return X.approx_unique_products(t.order_lines, t.shop_orders)
+
+
+def basket_time_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and mean basket size per weekday and hour, for staffing and promotion timing."""
+    t = Tables(spark, base_dir)
+    return X.basket_time_profile(t.order_lines, t.shop_orders)

@@ -125,3 +125,9 @@ SELECT o.user_id, o.total_orders, l.lines / o.total_orders AS avg_basket_size,
   coalesce(l.unique_products, 0) AS unique_products
 FROM o LEFT JOIN l USING (user_id)
 """
+
+BASKET_TIME_PROFILE = f"""
+WITH s AS (SELECT order_id, count(product_id) AS size FROM order_lines GROUP BY order_id)
+SELECT o.order_dow, o.order_hour_of_day, count(*) AS orders, avg(s.size) AS mean_basket_size
+FROM {_ORDERS} o LEFT JOIN s USING (order_id) GROUP BY 1, 2
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("repeat_orders", sql.REPEAT_ORDERS),
     ("order_gap_stats", sql.ORDER_GAP_STATS),
     ("order_level_features", sql.ORDER_LEVEL_FEATURES),
+    ("basket_time_profile", sql.BASKET_TIME_PROFILE),
 ]
 
 
