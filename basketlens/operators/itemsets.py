@@ -86,16 +86,18 @@ def apriori(
 ) -> DataFrame:
     """Level-wise mining over long-form baskets ``(order_id, item)`` (distinct rows).
 
-    Level k keeps the occurrence table ``(order_id, items, last)`` of frequent k-sets
-    contained in each basket.  Level k + 1 joins it with the basket's items greater
-    than ``last`` on ``order_id``, drops extensions with an infrequent k-subset
-    (classic candidate pruning, done as a semi-join against level k), counts, and
-    keeps the frequent ones.
+    Every frequent k-set gets an integer id.  Level k keeps the occurrence table
+    ``(order_id, sid, last)``: the frequent k-sets each basket holds, with their
+    largest item.  Level k + 1 joins it with the basket's items greater than
+    ``last`` on ``order_id`` (both sides stay partitioned by basket) and counts
+    ``(sid, next)`` pairs, so the shuffle carries two primitive keys, never arrays.
+    A set can only be frequent if its k-prefix is, so counting extensions of
+    frequent prefixes finds every frequent set.
 
     With ``group`` (a column of ``items`` naming each basket's group, such as a
     customer segment) every key carries the group, and ``min_count`` is a DataFrame
     ``(group, min_count)``: each group is mined against its own baskets.  The result
-    then has the group column and no support (see :func:`grouped_support`).
+    then has the group column and no support.
     """
     spark = items.sparkSession
     keys = [group] if group else []
@@ -106,56 +108,49 @@ def apriori(
             return counted.join(F.broadcast(min_count), keys).filter(F.col("count") >= F.col("min_count")).drop("min_count")
         return counted.filter(F.col("count") >= min_count)
 
-    f1 = cut(frequent(clean.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("count"))))
+    def with_ids(df: DataFrame, out: str) -> DataFrame:
+        # Ids are assigned over materialised rows, so every re-read sees the same ids.
+        return cut(cut(df).withColumn(out, F.monotonically_increasing_id()))
+
+    f1 = with_ids(frequent(clean.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("count"))), "sid")
     long = cut(clean.join(f1.select(*keys, "item"), [*keys, "item"], "left_semi").repartition("order_id"))
-    levels = [f1.select(*keys, F.array("item").alias("items"), "count")]
-    occ = cut(long.select(*keys, "order_id", F.array("item").alias("items"), F.col("item").alias("last")))
-    current = levels[0]
+    occ = long.join(bounded_broadcast(f1.select(*keys, "item", "sid")), [*keys, "item"]).select(
+        *keys, "order_id", "sid", F.col("item").alias("last")
+    )
+    current = f1.select(*keys, "sid", F.array("item").alias("items"), "count")
+    levels = [current]
     k = 1
     while max_len is None or k < max_len:
         nxt = long.select("order_id", F.col("item").alias("next"))
-        ext = occ.join(nxt, "order_id").filter(F.col("next") > F.col("last"))
-        ext = ext.select(*keys, "order_id", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last"))
-        if k >= 2:
-            ext = _prune_by_subsets(ext, current, k, keys)
-        counts = cut(frequent(ext.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("count"))))
-        if counts.isEmpty():
+        ext = occ.join(nxt, "order_id").filter(F.col("next") > F.col("last")).select(*keys, "order_id", "sid", "next")
+        counts = frequent(ext.groupBy(*keys, "sid", "next").agg(F.count(F.lit(1)).alias("count")))
+        found = with_ids(counts, "nsid")
+        if found.isEmpty():
             break
+        grown = cut(
+            found.join(current.select(*keys, "sid", "items"), [*keys, "sid"]).select(
+                *keys, F.col("nsid").alias("sid"), F.concat("items", F.array("next")).alias("items"), "count"
+            )
+        )
+        levels.append(grown)
         if max_len is not None and k + 1 >= max_len:
-            levels.append(counts)
             break
-        occ = cut(ext.join(counts.select(*keys, "items"), [*keys, "items"], "left_semi"))
-        current = counts
-        levels.append(counts)
+        occ = cut(
+            ext.join(found.select(*keys, "sid", "next", "nsid"), [*keys, "sid", "next"]).select(
+                *keys, "order_id", F.col("nsid").alias("sid"), F.col("next").alias("last")
+            )
+        )
+        current = grown
         k += 1
-    result = levels[0]
+    result = levels[0].drop("sid")
     for lv in levels[1:]:
-        result = result.unionByName(lv)
+        result = result.unionByName(lv.drop("sid"))
     if group:
         return result.select(group, F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                              F.col("count").cast("long").alias("count"))
     return _finish(result, n) if n else _finish(spark.createDataFrame([], "items array<string>, count long"), 1)
 
 
-def _prune_by_subsets(ext: DataFrame, frequent: DataFrame, k: int, keys: list[str]) -> DataFrame:
-    """Keep extensions whose k-subsets (without position i, for i < k) are all frequent.
-
-    The subset without the new last item is frequent by construction.
-    """
-    cands = ext.select(*keys, "items").distinct()
-    subsets = cands.select(
-        *keys, "items", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_drop"),
-    ).select(*keys, "items", F.filter("items", lambda x, i: i != F.col("_drop")).alias("_sub"))
-    ok = (
-        subsets.join(frequent.select(*keys, F.col("items").alias("_sub")), [*keys, "_sub"], "left_semi")
-        .groupBy(*keys, "items")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") == k)
-        .select(*keys, "items")
-    )
-    return ext.join(ok, [*keys, "items"], "left_semi")
-
-
 def eclat(items: DataFrame, min_count: int, n: int, max_len: int | None = None) -> DataFrame:
     """Id-set intersection mining on 64-basket bitmaps.
 
