@@ -42,6 +42,28 @@ def _brute_force(baskets, min_count):
     return {k: v for k, v in counts.items() if v >= min_count}
 
 
+def _levelwise(baskets, min_count):
+    """Plain level-wise counting by set inclusion, for baskets too large to enumerate."""
+    sets = [frozenset(b) for b in baskets]
+    counts = {}
+    for b in sets:
+        for x in b:
+            counts[(x,)] = counts.get((x,), 0) + 1
+    level = {k: v for k, v in counts.items() if v >= min_count}
+    out = dict(level)
+    while level:
+        keys = sorted(level)
+        cands = {tuple(sorted(set(a) | set(b))) for i, a in enumerate(keys) for b in keys[i + 1:]
+                 if a[:-1] == b[:-1]}
+        level = {}
+        for c in cands:
+            n = sum(1 for b in sets if b.issuperset(c))
+            if n >= min_count:
+                level[c] = n
+        out.update(level)
+    return out
+
+
 def _as_dict(df):
     return {tuple(r["items"]): r["count"] for r in df.collect()}
 
@@ -87,3 +109,31 @@ def test_eclat_rounds_threshold_down():
     assert I.min_count_floor(0.01, 150) == 1
     assert I.min_count_ceiling(0.01, 150) == 2
     assert I.min_count_ceiling(0.002, 250000) == 500
+
+
+def test_rules_by_segment_match_definition(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    got = {
+        (r.segment, tuple(r.antecedents), tuple(r.consequents)): (r.support, r.confidence, r.lift)
+        for r in jobs.mine_rules_by_segment(spark, base).collect()
+    }
+    baskets = {}
+    for r in jobs.segment_baskets(spark, base).collect():
+        baskets.setdefault(r.segment, {}).setdefault(r.order_id, set()).add(r.item)
+    expected = {}
+    for seg, by_order in baskets.items():
+        bl = [sorted(b) for b in by_order.values()]
+        n = len(bl)
+        need = -(-n // 100) if n % 100 else n // 100
+        freq = _levelwise(bl, max(need, 1))
+        for s, c in freq.items():
+            if len(s) < 2:
+                continue
+            for mask in range(1, 2 ** len(s) - 1):
+                a = tuple(x for i, x in enumerate(s) if mask >> i & 1)
+                cons = tuple(x for i, x in enumerate(s) if not mask >> i & 1)
+                if c * 5 >= freq[a]:
+                    expected[(seg, a, cons)] = (c / n, c / freq[a], c * n / (freq[a] * freq[cons]))
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v)
