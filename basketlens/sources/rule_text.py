@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import item_label, sorted_set
 
-# A quoted item: '...' without an apostrophe inside, or "..." without a double quote inside.
-QUOTED_ITEM = """'[^']*'|"[^"]*\""""
+# A quoted item: '...' or "...", where a backslash escapes the next character
+# (stored exports hold no backslashes; the writer escapes an item that holds both quote kinds).
+QUOTED_ITEM = r"'(?:[^'\\]|\\.)*'" + "|" + r'"(?:[^"\\]|\\.)*"'
 
 
 def parse_itemset(text: str | Column) -> Column:
     """Printed set -> distinct items sorted ascending (NULL text gives NULL)."""
     c = F.col(text) if isinstance(text, str) else text
     quoted = F.regexp_extract_all(c, F.lit(QUOTED_ITEM), 0)
-    return sorted_set(F.transform(quoted, lambda q: F.substring(q, F.lit(2), F.length(q) - 2)))
+    inner = F.transform(quoted, lambda q: F.regexp_replace(F.substring(q, F.lit(2), F.length(q) - 2), r"\\(.)", "$1"))
+    return sorted_set(inner)
 
 
 def segment_of(file_name: str | Column) -> Column:
