@@ -27,3 +27,12 @@ def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def release(df: DataFrame) -> None:
+    """Delete the files behind ``df``, which :func:`cut` returned and no later step reads."""
+    plan = df._jdf.queryExecution().analyzed()
+    written = plan.rdd().getCheckpointFile()
+    if written.isDefined():
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(written.get())
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
