@@ -20,14 +20,15 @@ from basketlens.llm.text import read
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, no letters, or no language that is clearly nearest.
+    """Drop documents without a language: those without text or letters.
 
-    The classifiers learn from the documents' own labels; where nothing is labelled, nothing is dropped.
+    Ambiguous ones stay, as short and mixed texts are often sound.  The classifiers learn from the documents' own
+    labels; where nothing is labelled, nothing is dropped.
     """
     model = language_id.learn_languages(docs)
     if model is None:
         return docs
-    return language_id.identify(docs, model).filter(~F.col("ambiguous")).select("row.*")
+    return language_id.identify(docs, model).filter(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
