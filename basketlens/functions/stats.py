@@ -2,29 +2,62 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .columns import col
+from .lineage import cut, release
+from .ordering import running_total
 
 DESCRIBE_FIELDS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
-def describe_exprs(c: str | Column, count_name: str = "count") -> list[Column]:
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each column's non-null values, linearly interpolated at position (n - 1)q.
+
+    They come from the counts of distinct values and a distributed running total, so that no task holds all
+    values of a column, as ``F.percentile`` does.  A column without values gives None.
+    """
+    pairs = [F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]
+    values = df.select(F.explode(F.array(*pairs)).alias("x")).select("x.c", "x.v").filter("v IS NOT NULL")
+    counts = cut(values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")))
+    sizes = dict(counts.groupBy("c").agg(F.sum("n")).collect())
+    places, before = [], 0
+    for i in sorted(sizes):
+        for q in probs:
+            at = (sizes[i] - 1) * q
+            places.append((i, at - math.floor(at), before + math.floor(at), before + math.ceil(at)))
+        before += sizes[i]
+    out: dict[str, list[float | None]] = {c: [] if i in sizes else [None] * len(probs) for i, c in enumerate(columns)}
+    if places:
+        upto = running_total(counts, [("c", True), ("v", True)], "upto", weight="n")
+        at = lambda i, place: F.min(F.when((F.col("c") == i) & (F.col("upto") > place), F.col("v")))
+        found = upto.agg(*[at(i, p).alias(f"p{k}_{side}") for k, (i, _, *ends) in enumerate(places) for side, p in enumerate(ends)]).first()
+        for k, (i, part, *_) in enumerate(places):
+            low, high = found[2 * k], found[2 * k + 1]
+            out[columns[i]].append(low if low == high else (1 - part) * low + part * high)
+    release(counts)
+    return out
+
+
+def describe_exprs(c: str | Column, count_name: str = "count", quartiles: Sequence[float | None] | None = None) -> list[Column]:
     """Count, mean, sample std, min, linearly interpolated quartiles and max of non-null values.
 
     ``F.percentile`` interpolates at position (n - 1)q, unlike ``df.summary()``.
-    Its partial aggregate is a value -> frequency map, small for integer sizes.
+    Its partial aggregate is a value -> frequency map, small for integer sizes.  For columns with many
+    distinct values pass the ``quartiles`` that :func:`exact_quantiles` found.
     """
     x = col(c).cast("double")
+    at = [F.lit(q).cast("double") for q in quartiles] if quartiles else [F.percentile(x, q) for q in (0.25, 0.5, 0.75)]
     return [
         F.count(x).alias(count_name),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
-        F.percentile(x, 0.25).alias("p25"),
-        F.percentile(x, 0.5).alias("p50"),
-        F.percentile(x, 0.75).alias("p75"),
+        *[q.alias(name) for q, name in zip(at, ("p25", "p50", "p75"))],
         F.max(x).alias("max"),
     ]
 

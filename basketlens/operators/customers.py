@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import unit_hash
-from ..functions.joins import bounded_broadcast
-from ..functions.lineage import cut
+from ..functions.lineage import cut, release
 
 FEATURES = ["total_orders", "total_products", "avg_basket_size", "order_gap_std", "unique_products", "total_spent"]
 
@@ -79,14 +78,27 @@ def _means(df: DataFrame, cols: list[str], label: str) -> dict[int, list[float]]
     return {r[label]: [r[c] for c in cols] for r in rows}
 
 
+def settle_centers(data: DataFrame, cols: list[str], centers: list[list[float]]) -> list[list[float]]:
+    """Repeat "assign to the nearest centre, recompute means" until no row changes its cluster.
+
+    Empty clusters disappear.  Only the centres pass through the driver, and nothing is written between passes.
+    """
+    while True:
+        assigned = _assign(data, cols, centers, "_raw")
+        means = _means(assigned, cols, "_raw")
+        moved = [means[i] for i in sorted(means)]
+        if len(moved) == len(centers) and _assign(assigned, cols, moved, "_new").filter("_new != _raw").isEmpty():
+            return centers
+        centers = moved
+
+
 def kmeans_fixed_point(
-    df: DataFrame, cols: list[str], k: int, seed: int = 42, max_iter: int = 100, polish_iter: int = 50
+    df: DataFrame, cols: list[str], k: int, seed: int = 42, max_iter: int = 100
 ) -> tuple[DataFrame, list[list[float]]]:
     """K-means labels ``_raw`` (0..m-1) at a fixed point, and the cluster means.
 
-    MLlib's k-means|| finds the solution; Lloyd passes over DataFrame expressions
-    then repeat "assign to nearest mean, recompute means" until no label changes.
-    Empty clusters disappear, so fewer distinct points than k give fewer clusters.
+    MLlib's k-means|| finds the solution, and :func:`settle_centers` carries it to the fixed point.  Fewer
+    distinct points than k give fewer clusters.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -94,27 +106,17 @@ def kmeans_fixed_point(
     spark = df.sparkSession
     data = df.repartition(spark.sparkContext.defaultParallelism, "user_id").sortWithinPartitions("user_id")
     data = cut(data)
-    distinct_points = data.select(*cols).distinct().limit(k).count()
-    k_eff = max(1, min(k, distinct_points))
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(data)
+    k_eff = max(1, min(k, data.select(*cols).distinct().limit(k).count()))
+    if data.isEmpty():
+        return data.withColumn("_raw", F.lit(0)), []
     if k_eff >= 2:
+        vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(data)
         model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vec)
         centers = [list(map(float, c)) for c in model.clusterCenters()]
     else:
         centers = [list(map(float, data.agg(*[F.avg(c) for c in cols]).first()))]
-    labelled = cut(_assign(data, cols, centers, "_raw"))
-    for _ in range(polish_iter):
-        means = _means(labelled, cols, "_raw")
-        keys = sorted(means)
-        centers = [means[i] for i in keys]
-        relabelled = _assign(labelled, cols, centers, "_idx").withColumn(
-            "_new", F.element_at(F.array(*[F.lit(int(x)) for x in keys]), F.col("_idx") + 1)
-        )
-        relabelled = cut(relabelled.drop("_idx"))
-        changed = relabelled.filter(F.col("_new") != F.col("_raw")).limit(1).count()
-        labelled = relabelled.drop("_raw").withColumnRenamed("_new", "_raw")
-        if changed == 0:
-            break
+    labelled = cut(_assign(data, cols, settle_centers(data, cols, centers), "_raw"))
+    release(data)
     final = _means(labelled, cols, "_raw")
     return labelled, [final[i] for i in sorted(final)]
 
@@ -281,7 +283,7 @@ def cluster_profile(seg: DataFrame) -> DataFrame:
 
 
 def label_segments(seg: DataFrame, strategies: DataFrame) -> DataFrame:
-    s = bounded_broadcast(strategies.select("cluster", "segment_name", "discount_level", "goal"), 100_000)
+    s = F.broadcast(strategies.select("cluster", "segment_name", "discount_level", "goal"))
     return seg.select("user_id", "cluster").join(s, "cluster", "left").select(
         "user_id", "cluster", "segment_name", "discount_level", "goal"
     )
@@ -333,7 +335,7 @@ def overview_kpis(seg: DataFrame, rules: DataFrame) -> DataFrame:
 def segment_report(seg: DataFrame, strategies: DataFrame) -> DataFrame:
     sizes = cluster_sizes(seg)
     prof = cluster_profile(seg).drop("customers")
-    s = bounded_broadcast(strategies.select("cluster", "segment_name", "discount_level", "goal"), 100_000)
+    s = F.broadcast(strategies.select("cluster", "segment_name", "discount_level", "goal"))
     cols = [c for c in FEATURES if c in seg.columns]
     return sizes.join(prof, "cluster").join(s, "cluster", "left").select(
         "cluster", "segment_name", "discount_level", "goal", "customers", "share", *cols

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import unit_hash
-from ..functions.joins import bounded_broadcast
 
 FACT_COLUMNS = [
     "order_id", "product_id", "add_to_cart_order", "reordered", "user_id", "order_number",
@@ -34,8 +33,8 @@ def lowest_prices(shelf_prices: DataFrame) -> DataFrame:
 def products_with_departments(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Catalogue rows with their aisle and department names (left joins; unmatched ids give NULL)."""
     return (
-        products.join(bounded_broadcast(aisles), "aisle_id", "left")
-        .join(bounded_broadcast(departments), "department_id", "left")
+        products.join(aisles, "aisle_id", "left")
+        .join(departments, "department_id", "left")
         .select("product_id", "product_name", "aisle_id", "department_id", "aisle", "department")
     )
 
@@ -55,7 +54,7 @@ def build_fact(
         lowest_prices(shelf_prices), "product_id", "left"
     )
     fact = lines.join(distinct_orders(orders), "order_id", "left").join(
-        bounded_broadcast(catalogue), "product_id", "left"
+        catalogue, "product_id", "left"
     )
     return fact.select(*FACT_COLUMNS)
 
@@ -63,7 +62,7 @@ def build_fact(
 def named_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with a known, non-null product name (every line kept, repeats included)."""
     names = products.filter(F.col("product_name").isNotNull()).select("product_id", "product_name")
-    return lines.join(bounded_broadcast(names), "product_id")
+    return lines.join(names, "product_id")
 
 
 def product_frequency(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,7 +115,7 @@ def synthetic_prices(products: DataFrame, departments: DataFrame, lines: DataFra
     lowered by up to 20% for the most popular products, rounded to cents.
     """
     freq = product_frequency(products, lines)
-    priced = freq.join(bounded_broadcast(departments), "department_id", "left")
+    priced = freq.join(departments, "department_id", "left")
     lo, hi = price_band("department")
     u = unit_hash("product_id", seed)
     price = F.round((lo + u * (hi - lo)) * (1 - 0.2 * F.col("freq_norm")), 2)

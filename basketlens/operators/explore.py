@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ordering import global_rank, top_n
-from ..functions.stats import describe_exprs, equal_width_histogram
-from ..functions.joins import bounded_broadcast
+from ..functions.stats import describe_exprs, equal_width_histogram, exact_quantiles
 from .enrich import distinct_orders
 
 TYPE_NAMES = {T.LongType: "long", T.IntegerType: "int", T.DoubleType: "double", T.StringType: "string"}
@@ -20,13 +19,14 @@ TYPE_NAMES = {T.LongType: "long", T.IntegerType: "int", T.DoubleType: "double",
 
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, row count, non-null count and, for numeric columns,
-    mean, sample std, min, interpolated quartiles and max.  All columns in one pass.
+    mean, sample std, min, interpolated quartiles and max.  The quartiles come from counts of distinct values.
     """
     numeric = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType, T.DecimalType)
+    quartiles = exact_quantiles(df, [f.name for f in df.schema.fields if isinstance(f.dataType, numeric)], (0.25, 0.5, 0.75))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
         if isinstance(f.dataType, numeric):
-            aggs.append(F.struct(*describe_exprs(f.name, "non_null")).alias(f"_s_{f.name}"))
+            aggs.append(F.struct(*describe_exprs(f.name, "non_null", quartiles[f.name])).alias(f"_s_{f.name}"))
         else:
             aggs.append(F.struct(F.count(f.name).alias("non_null")).alias(f"_s_{f.name}"))
     one = df.agg(*aggs)
@@ -75,7 +75,7 @@ def basket_size_quantiles(lines: DataFrame, qs=(0.01, 0.05, 0.25, 0.5, 0.75, 0.9
 
 def named(lines: DataFrame, products: DataFrame) -> DataFrame:
     names = products.filter(F.col("product_name").isNotNull()).select("product_id", "product_name")
-    return lines.join(bounded_broadcast(names), "product_id")
+    return lines.join(names, "product_id")
 
 
 def top_products(lines: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -99,8 +99,8 @@ def orders_by(orders: DataFrame, column: str) -> DataFrame:
 
 
 def _departments(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
-    dept = products.select("product_id", "department_id").join(bounded_broadcast(departments), "department_id")
-    return lines.join(bounded_broadcast(dept.select("product_id", "department")), "product_id", "left")
+    dept = products.select("product_id", "department_id").join(departments, "department_id")
+    return lines.join(dept.select("product_id", "department"), "product_id", "left")
 
 
 def top_departments(lines: DataFrame, products: DataFrame, departments: DataFrame, n: int = 10) -> DataFrame:

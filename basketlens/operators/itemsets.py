@@ -22,8 +22,7 @@ from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
-from ..functions.lineage import cut
+from ..functions.lineage import cut, release
 
 BLOCK_BITS = 6  # 64 baskets per bitmap word
 
@@ -109,12 +108,12 @@ def apriori(
         return counted.filter(F.col("count") >= min_count)
 
     def with_ids(df: DataFrame, out: str) -> DataFrame:
-        # Ids are assigned over materialised rows, so every re-read sees the same ids.
-        return cut(cut(df).withColumn(out, F.monotonically_increasing_id()))
+        # The ids are written with the rows, so every re-read sees the same ids.
+        return cut(df.withColumn(out, F.monotonically_increasing_id()))
 
     f1 = with_ids(frequent(clean.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("count"))), "sid")
     long = cut(clean.join(f1.select(*keys, "item"), [*keys, "item"], "left_semi").repartition("order_id"))
-    occ = long.join(bounded_broadcast(f1.select(*keys, "item", "sid")), [*keys, "item"]).select(
+    occ = long.join(f1.select(*keys, "item", "sid"), [*keys, "item"]).select(
         *keys, "order_id", "sid", F.col("item").alias("last")
     )
     current = f1.select(*keys, "sid", F.array("item").alias("items"), "count")
@@ -135,11 +134,13 @@ def apriori(
         levels.append(grown)
         if max_len is not None and k + 1 >= max_len:
             break
-        occ = cut(
+        held, occ = occ, cut(
             ext.join(found.select(*keys, "sid", "next", "nsid"), [*keys, "sid", "next"]).select(
                 *keys, "order_id", F.col("nsid").alias("sid"), F.col("next").alias("last")
             )
         )
+        if k > 1:
+            release(held)
         current = grown
         k += 1
     result = levels[0].drop("sid")
@@ -189,8 +190,9 @@ def eclat(items: DataFrame, min_count: int, n: int, max_len: int | None = None)
         if max_len is not None and k + 1 >= max_len:
             levels.append(counts)
             break
-        nxt = cut(joined.join(counts.select("items"), "items", "left_semi"))
-        cur = nxt
+        held, cur = cur, cut(joined.join(counts.select("items"), "items", "left_semi"))
+        if k > 1:
+            release(held)
         levels.append(counts)
         k += 1
     result = levels[0]
@@ -205,7 +207,7 @@ def itemset_utility(itemsets: DataFrame, prices: DataFrame) -> DataFrame:
     one row per name.
     """
     exploded = itemsets.select("items", F.explode("items").alias("product_name"))
-    priced = exploded.join(bounded_broadcast(prices.select("product_name", "price")), "product_name", "left")
+    priced = exploded.join(prices.select("product_name", "price"), "product_name", "left")
     # Money is summed in exact cents.
     util = priced.groupBy("items").agg(
         F.sum(F.coalesce(F.col("price"), F.lit(0.0)).cast("decimal(18,2)")).cast("double").alias("itemset_utility")

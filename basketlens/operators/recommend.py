@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import similar_names
-from ..functions.joins import bounded_broadcast
 from ..functions.lineage import cut
 from ..functions.ordering import rank_within, top_per_group
 
@@ -147,7 +146,7 @@ def recommend_tiered(
     otherwise from 'department' (names sharing a department with a known cart
     item, or all names when none is known), then 'popular'.
     """
-    pairs = bounded_broadcast(business_pairs(rules, min_confidence, min_lift))
+    pairs = business_pairs(rules, min_confidence, min_lift)
     live = carts.filter(F.size("items") > 0).select("cart_id", "items")
     exploded = live.select("cart_id", "items", F.posexplode("items").alias("pos", "antecedent"))
     hits = exploded.join(pairs, "antecedent")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import similar_names
 from ..functions.ordering import running_total, top_n, top_per_group, value_ranks
-from ..functions.stats import describe_exprs, equal_width_bin
+from ..functions.stats import describe_exprs, equal_width_bin, exact_quantiles
 
 LABELS = ["antecedents_str", "consequents_str"]
 
@@ -47,8 +47,8 @@ def top_rules(rules: DataFrame, preset: str = "revenue", n: int | None = None) -
 def rules_summary(rules: DataFrame) -> DataFrame:
     return rules.agg(
         F.count(F.lit(1)).alias("rules"),
-        F.count_distinct("antecedents").alias("distinct_antecedents"),
-        F.count_distinct("consequents").alias("distinct_consequents"),
+        F.when(F.count(F.lit(1)) > 0, F.count_distinct("antecedents")).alias("distinct_antecedents"),
+        F.when(F.count(F.lit(1)) > 0, F.count_distinct("consequents")).alias("distinct_consequents"),
         F.avg("support").alias("mean_support"),
         F.avg("confidence").alias("mean_confidence"),
         F.avg("lift").alias("mean_lift"),
@@ -58,7 +58,8 @@ def rules_summary(rules: DataFrame) -> DataFrame:
 
 
 def rule_metric_stats(rules: DataFrame, metrics=("support", "confidence", "lift", "antecedent_len", "consequent_len")) -> DataFrame:
-    one = rules.agg(*[F.struct(*describe_exprs(m, "count")).alias(m) for m in metrics])
+    quartiles = exact_quantiles(rules, metrics, (0.25, 0.5, 0.75))
+    one = rules.agg(*[F.struct(*describe_exprs(m, "count", quartiles[m])).alias(m) for m in metrics])
     return one.select(
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}.*")) for m in metrics])).alias("s")
     ).select("s.*").withColumn("count", F.col("count").cast("long"))
@@ -100,8 +101,8 @@ def high_impact(rules: DataFrame, min_confidence: float = 0.6, min_lift: float =
 
 
 def high_impact_quantile(rules: DataFrame, q: float = 0.90) -> DataFrame:
-    cuts = rules.agg(F.percentile("confidence", q).alias("conf_cut"), F.percentile("lift", q).alias("lift_cut"))
-    out = rules.crossJoin(F.broadcast(cuts))
+    cuts = exact_quantiles(rules, ["confidence", "lift"], [q])
+    out = rules.withColumns({f"{c}_cut": F.lit(cuts[m][0]).cast("double") for c, m in (("conf", "confidence"), ("lift", "lift"))})
     return out.filter((F.col("confidence") >= F.col("conf_cut")) & (F.col("lift") >= F.col("lift_cut"))).select(
         *LABELS, "support", "confidence", "lift", "conf_cut", "lift_cut"
     )
@@ -299,9 +300,9 @@ def quality_by_length(rules: DataFrame) -> DataFrame:
 
 def quality_by_support_bin(rules: DataFrame, q: int = 5) -> DataFrame:
     probs = [i / q for i in range(q + 1)]
-    edges = rules.agg(F.percentile("support", probs).alias("_e"))
+    edges = F.array(*[F.lit(e).cast("double") for e in exact_quantiles(rules, ["support"], probs)["support"]])
     inner = [F.col("_e")[i] for i in range(1, q)]
-    binned = rules.filter(F.col("support").isNotNull()).crossJoin(F.broadcast(edges)).withColumn(
+    binned = rules.filter(F.col("support").isNotNull()).withColumn("_e", edges).withColumn(
         "bin", (F.lit(1) + sum(F.when(e < F.col("support"), 1).otherwise(0) for e in inner)).cast("int")
     )
     stats = binned.groupBy("bin").agg(

@@ -173,6 +173,24 @@ def apriori_comparison(spark: SparkSession, base_dir: str, top_n_products: int =
     return rules.select("antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
 
 
+def write_apriori_comparison(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, int]:
+    """Write the sample's rule table and report how many item sets and rules the sample gave."""
+    items = B.sample_baskets(_top_baskets(Tables(spark, base_dir), 200), 5000).persist()
+    sets, rules, _ = _sample_rules(items, 0.01, 0.2)
+    kept = rules.select("antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
+    save_dataframe(kept, f"{out_dir}/apriori_rules_sample")
+    counts = {"itemsets": sets.count(), "rules": spark.read.parquet(f"{out_dir}/apriori_rules_sample").count()}
+    sets.unpersist()
+    items.unpersist()
+    return counts
+
+
+def write_eclat_demo(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the sample's item set table and return it as stored."""
+    save_dataframe(eclat_demo(spark, base_dir), f"{out_dir}/eclat_itemsets_sample")
+    return spark.read.parquet(f"{out_dir}/eclat_itemsets_sample")
+
+
 def eclat_demo(spark: SparkSession, base_dir: str, top_n_products: int = 100, sample_size: int = 10000,
                min_support: float = 0.01) -> DataFrame:
     """Frequent item sets of a 10,000-basket sample over the 100 most bought names."""
@@ -209,19 +227,26 @@ def validated_rules(
     return rules, train, n
 
 
-def mine_validated_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rules mined on 80% of baskets, popular consequents dropped, measured on the other 20%."""
+def _ranked_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The validated rules with their rank, and whether each side is a single item."""
     rules, _, _ = validated_rules(Tables(spark, base_dir))
-    out = rules.select(*VALIDATED_COLUMNS[1:])
+    single = (F.size("antecedents") == 1) & (F.size("consequents") == 1)
+    out = cut(rules.select(*VALIDATED_COLUMNS[1:], single.alias("one_to_one")))
     return global_rank(
         out, [("lift", False), ("confidence", False), ("support", False), ("antecedents_str", True), ("consequents_str", True)]
-    ).select(*VALIDATED_COLUMNS)
+    )
+
+
+def mine_validated_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules mined on 80% of baskets, popular consequents dropped, measured on the other 20%."""
+    return _ranked_rules(spark, base_dir).select(*VALIDATED_COLUMNS)
 
 
 def write_validated_rules(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Write the validated rule table and its one-to-one rules ordered by lift, then confidence."""
-    ranked = mine_validated_rules(spark, base_dir).persist()
-    one = ranked.filter(~F.col("antecedents_str").contains(", ") & ~F.col("consequents_str").contains(", "))
+    every = _ranked_rules(spark, base_dir)
+    ranked = every.select(*VALIDATED_COLUMNS)
+    one = every.filter("one_to_one").select(*VALIDATED_COLUMNS)
     one = one.orderBy(F.col("lift").desc(), F.col("confidence").desc(), "antecedents_str", "consequents_str")
     save_dataframe(ranked, f"{out_dir}/association_rules_final")
     save_dataframe(one, f"{out_dir}/association_rules_final_one_to_one")
@@ -250,14 +275,14 @@ def support_sweep(spark: SparkSession, base_dir: str, supports=SWEEP_SUPPORTS, m
     lowest = min(c for _, c in thresholds)
     sets = I.fpgrowth(B.baskets_from_items(train), lowest, n).persist()
     rules = R.association_rules(sets, n, min_confidence=min_confidence)
-    grid = spark.createDataFrame(thresholds, "min_support double, min_count long")
-    set_counts = grid.join(sets.select("count"), F.col("count") >= F.col("min_count"), "left").groupBy("min_support").agg(
-        F.count("count").alias("itemsets")
-    )
-    rule_counts = grid.join(rules.select("count"), F.col("count") >= F.col("min_count"), "left").groupBy("min_support").agg(
-        F.count("count").alias("num_rules")
-    )
-    return set_counts.join(rule_counts, "min_support").orderBy("min_support")
+
+    def at_least(df: DataFrame) -> list[int]:
+        """Rows of ``df`` that reach each threshold, counted in one pass."""
+        return list(df.agg(*[F.count_if(F.col("count") >= c) for _, c in thresholds]).first())
+
+    rows = [(s, i, r) for (s, _), i, r in zip(thresholds, at_least(sets), at_least(rules))]
+    sets.unpersist()
+    return spark.createDataFrame(sorted(rows), "min_support double, itemsets long, num_rules long")
 
 
 def compare_miners(spark: SparkSession, base_dir: str) -> DataFrame:

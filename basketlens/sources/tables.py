@@ -51,6 +51,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     return conform(df, name)
 
 
+def read_stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A result table that one of the ``write_*`` jobs stored under ``out_dir``, such as
+    ``customer_segments``, ``order_products_full_with_price`` or ``association_rules_final``."""
+    return spark.read.parquet(os.path.join(out_dir, name))
+
+
 class Tables:
     """The raw tables of one data directory, read lazily and at most once each."""
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ..operators import recommend as K
 from ..sources.schemas import SCHEMAS
@@ -31,11 +30,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger:
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows that batches before ``batch_id`` wrote under ``path`` (None before the first write)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
-    return df.filter(F.col("batch_id") < batch_id)
+    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
 
 def answer_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: DataFrame, popularity: DataFrame,

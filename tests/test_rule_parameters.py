@@ -57,3 +57,8 @@ def test_lift_first_sentence(rules):
 def test_redundancy_counts_add_up(spark, data_root, rules):
     counts = jobs.redundancy_counts(spark, os.path.join(data_root, "sf0.001")).first()
     assert counts.redundant + counts.kept == rules.count()
+
+
+def test_summary_of_no_rules_has_only_a_count(rules):
+    row = RA.rules_summary(rules.filter("false")).first()
+    assert row.rules == 0 and all(v is None for v in row[1:])
