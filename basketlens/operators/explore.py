@@ -6,7 +6,7 @@ shuffle); per-order and per-user steps shuffle on those keys only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,3 +223,25 @@ def basket_time_profile(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return o.join(sizes, "order_id", "left").groupBy("order_dow", "order_hour_of_day").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("size").alias("mean_basket_size")
     )
+
+
+def revenue_breakdown(fact: DataFrame) -> DataFrame:
+    """Lines, orders, customers and revenue by department and aisle, with department subtotals and the total.
+
+    A missing name is a group of its own.  ``share`` is the part of the total revenue, null if that is 0.
+    """
+    groups = fact.rollup("department", "aisle").agg(
+        F.grouping_id().alias("folded"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("user_id").alias("customers"),
+        F.count_if(F.col("price").isNull()).alias("unpriced_lines"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+    )
+    # One row for each aisle and department: small enough for a single window.
+    total = F.max(F.when(F.col("folded") == 3, F.col("revenue"))).over(Window.partitionBy(F.lit(1)))
+    level = F.when(F.col("folded") == 0, "aisle").when(F.col("folded") == 1, "department").otherwise("total")
+    return groups.select(
+        level.alias("level"), "department", "aisle", "lines", "orders", "customers", "unpriced_lines", "revenue",
+        F.when(total != 0, F.try_divide("revenue", total)).alias("share"),
+    )

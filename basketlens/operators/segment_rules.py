@@ -60,3 +60,18 @@ def segment_overlap(rules: DataFrame) -> DataFrame:
     return all_pairs.join(pairs, ["segment_a", "segment_b"], "left").select(
         "segment_a", "segment_b", F.coalesce(F.col("shared_rules"), F.lit(0)).cast("long").alias("shared_rules")
     )
+
+
+def compare_segment_rules(mined: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every rule (segment, antecedents, consequents) of either side, with the metrics that each side gives it.
+
+    A rule stored several times shows its row with the highest support, then confidence, then lift.
+    """
+    keys, values = ["segment", "antecedents", "consequents"], ["support", "confidence", "lift"]
+    own = mined.select(*keys, F.lit(True).alias("in_mined"), *[F.col(v).alias(f"mined_{v}") for v in values])
+    best = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("stored_rows"), F.max(F.struct(*values)).alias("best"))
+    return own.join(best, keys, "full").select(
+        *keys, F.coalesce("in_mined", F.lit(False)).alias("in_mined"), F.col("stored_rows").isNotNull().alias("in_stored"),
+        *[f"mined_{v}" for v in values], F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+        *[F.col(f"best.{v}").alias(f"stored_{v}") for v in values],
+    )

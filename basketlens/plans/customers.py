@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.lineage import cut, release
 from ..functions.ordering import global_rank, rank_within
 from ..operators import customers as C
 from ..operators import enrich as E
+from ..operators import explore as X
+from ..operators.line_checks import LINE_COLUMNS, check_lines
 from ..sources import rule_text
 from ..sources.sinks import save_dataframe
-from ..sources.tables import Tables
+from ..sources.tables import Tables, read_stored
 
 
 def fact(t: Tables) -> DataFrame:
@@ -80,11 +83,16 @@ def features(t: Tables) -> DataFrame:
     return C.customer_features(fact(t))
 
 
-def segments(t: Tables, k: int = 4, seed: int = 42) -> DataFrame:
-    seg, _, _ = C.segment_customers(features(t), k, seed)
+def segments_of(fact_table: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
+    """Customer segments from a priced fact, such as the stored one."""
+    seg, _, _ = C.segment_customers(C.customer_features(fact_table), k, seed)
     return seg
 
 
+def segments(t: Tables, k: int = 4, seed: int = 42) -> DataFrame:
+    return segments_of(fact(t), k, seed)
+
+
 def segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-customer features and k = 4 segment (unscaled features + cluster)."""
     return segments(Tables(spark, base_dir))
@@ -161,3 +169,28 @@ def cluster_stability(spark: SparkSession, base_dir: str, n_iter: int = 10) -> D
     return C.cluster_stability(features(Tables(spark, base_dir)).persist(), n_iter=n_iter)
 
 
+def revenue_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where revenue comes from: by department and aisle, with subtotals and the grand total."""
+    return X.revenue_breakdown(fact(Tables(spark, base_dir)))
+
+
+def _checked_lines(t: Tables) -> DataFrame:
+    return check_lines(t.order_lines, t.shop_orders, t.products)
+
+
+def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines that are not fit for use, each with the reason and how many rows it stands for."""
+    return _checked_lines(Tables(spark, base_dir)).filter("reason IS NOT NULL")
+
+
+def write_checked_lines(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the clean order lines and the quarantined ones, and return both as stored."""
+    checked = cut(_checked_lines(Tables(spark, base_dir)))
+    parts = {
+        "order_lines_clean": checked.filter("reason IS NULL").select(*LINE_COLUMNS),
+        "order_lines_quarantine": checked.filter("reason IS NOT NULL"),
+    }
+    for name, part in parts.items():
+        save_dataframe(part, f"{out_dir}/{name}")
+    release(checked)
+    return {name: read_stored(spark, out_dir, name) for name in parts}

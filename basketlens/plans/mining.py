@@ -17,6 +17,7 @@ from ..operators import itemsets as I
 from ..operators import rules as R
 from ..operators.enrich import name_price_map as _name_price_map
 from ..operators.enrich import named_lines
+from ..operators.high_utility import high_utility_itemsets as _high_utility_itemsets
 from ..sources.sinks import save_dataframe
 from ..sources.tables import Tables
 
@@ -141,6 +142,12 @@ def itemset_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.itemset_utility(sets, _prices(t)).select("items", "support", "itemset_utility", "expected_revenue")
 
 
+def high_utility_itemsets(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Every product combination that carries at least 1% of all basket value, however rarely it is bought."""
+    t = Tables(spark, base_dir)
+    return _high_utility_itemsets(_top_baskets(t, None), _prices(t), min_share)
+
+
 def itemset_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean support of frequent item sets by set size."""
     return I.itemset_size_profile(fpgrowth_itemsets(spark, base_dir))

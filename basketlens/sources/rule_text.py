@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import item_label, sorted_set
+from .sinks import CSV_OPTIONS
 
 # A quoted item: '...' or "...", where a backslash escapes the next character
 # (stored exports hold no backslashes; the writer escapes an item that holds both quote kinds).
@@ -69,9 +70,15 @@ def import_segment_rules(segment_rule_exports: DataFrame) -> DataFrame:
 
 def read_segment_rule_files(spark, folder: str) -> DataFrame:
     """Read every ``rules_segment_<id>.csv`` under ``folder``, naming each row's file."""
-    df = spark.read.csv(f"{folder}/rules_segment_*.csv", header=True, quote='"', escape='"')
+    df = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{folder}/rules_segment_*.csv")
     return df.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"(rules_segment_[^/]*\.csv)", 1).alias("file_name"),
         "antecedents", "consequents",
         F.col("support").cast("double"), F.col("confidence").cast("double"), F.col("lift").cast("double"),
     )
+
+
+def read_rule_file(spark, path: str) -> DataFrame:
+    """Read a rule table that was written as CSV, with the columns of a rule export."""
+    df = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return df.select("antecedents", "consequents", *[F.col(m).cast("double") for m in RULE_EXPORT_METRICS])

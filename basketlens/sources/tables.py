@@ -10,12 +10,29 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import REQUIRED, SCHEMAS
 
 
+#: The job that writes each stored table.
+WRITERS = {
+    "order_products_full_with_price": "customers.write_enriched_fact",
+    "customer_segments": "customers.write_segments",
+    "association_rules_fp_all": "mining.write_revenue_rules",
+    "business_ready_rules": "mining.write_revenue_rules",
+    "top_rules_per_item": "mining.write_revenue_rules",
+    "association_rules_final": "mining.write_validated_rules",
+    "order_lines_clean": "customers.write_checked_lines",
+}
+
+
+class MissingTableError(FileNotFoundError):
+    """A stored result is not there yet."""
+
+
 class MissingColumnsError(ValueError):
     """A raw table lacks columns that the jobs need."""
 
@@ -53,8 +70,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
 
 def read_stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A result table that one of the ``write_*`` jobs stored under ``out_dir``, such as
-    ``customer_segments``, ``order_products_full_with_price`` or ``association_rules_final``."""
-    return spark.read.parquet(os.path.join(out_dir, name))
+    ``customer_segments``, ``order_products_full_with_price`` or ``association_rules_final``.  If it is missing, the
+    error names the job to run first."""
+    try:
+        return spark.read.parquet(os.path.join(out_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        step = WRITERS.get(name, "stored_results.refresh_tables")
+        raise MissingTableError(f"no stored table {name!r} in {out_dir}: run {step} first") from error
 
 
 class Tables:
