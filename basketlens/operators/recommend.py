@@ -305,9 +305,11 @@ def recommend_fuzzy(
 def recommend_by_antecedent(carts: DataFrame, rules: DataFrame, top_k: int = 5) -> DataFrame:
     """Rules whose whole antecedent label equals a cart item; consequents by confidence, lift."""
     items = carts.select("cart_id", F.explode("items").alias("antecedents_str")).distinct()
-    hits = items.join(rules.select("antecedents_str", "consequents_str", "confidence", "lift"), "antecedents_str")
     order = [F.col("confidence").desc_nulls_last(), F.col("lift").desc_nulls_last(), F.col("consequents_str").asc(),
              F.col("antecedents_str").asc()]
+    # A cart takes at most top_k rules of one antecedent, so a popular item meets no more than its best ones.
+    own = rules.select("antecedents_str", "consequents_str", "confidence", "lift")
+    hits = items.join(top_per_group(own, ["antecedents_str"], order, top_k, "_place"), "antecedents_str")
     return top_per_group(hits, ["cart_id"], order, top_k).select(
         "cart_id", "rank", F.col("consequents_str").alias("item"), "confidence", "lift"
     )
@@ -320,10 +322,12 @@ def recommend_by_subset(carts: DataFrame, rules: DataFrame, k: int = 3) -> DataF
     containment test runs on the cart's item array."""
     sets = carts.select("cart_id", F.array_distinct("items").alias("cart"))
     items = sets.select("cart_id", "cart", F.explode("cart").alias("_anchor"))
-    keyed = rules.filter(F.size("antecedents") > 0).withColumn("_anchor", F.element_at("antecedents", 1))
-    hits = items.join(keyed, "_anchor").filter(F.size(F.array_except("antecedents", "cart")) == 0)
     order = [F.col("confidence").desc_nulls_last(), F.col("lift").desc_nulls_last(), F.col("antecedents_str").asc(),
              F.col("consequents_str").asc()]
+    # A cart takes at most k rules of one antecedent set, so only the best ones of each set are joined.
+    best = top_per_group(rules.filter(F.size("antecedents") > 0), ["antecedents"], order, k, "_place")
+    keyed = best.withColumn("_anchor", F.element_at("antecedents", 1))
+    hits = items.join(keyed, "_anchor").filter(F.size(F.array_except("antecedents", "cart")) == 0)
     return top_per_group(hits, ["cart_id"], order, k).select(
         "cart_id", "rank", "antecedents_str", "consequents_str", "confidence", "lift"
     )

@@ -8,7 +8,11 @@ import re
 
 import pytest
 
+from basketlens.operators import recommend as K
 from basketlens.plans import recommend as jobs
+from basketlens.plans.customers import name_departments, popularity
+from basketlens.sources.rule_text import import_rules
+from basketlens.sources.tables import Tables
 
 from .oracle import duck
 
@@ -234,3 +238,11 @@ def test_parse_carts(spark, data_root):
         got.setdefault(r.cart_id, []).append((r.pos, r.item))
     expected = {c: list(enumerate(v, 1)) for c, v in carts.items() if v}
     assert {c: sorted(v) for c, v in got.items()} == expected
+
+
+def test_short_list_of_popular_names_changes_nothing(spark, data_root):
+    """With one popular name tried first, nearly every cart needs the second pass over all other names."""
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    inputs = (K.cart_items(t.cart_requests), import_rules(t.rule_exports), popularity(t), name_departments(t))
+    short, whole = (K.recommend_tiered(*inputs, pad_depth=depth).collect() for depth in (1, K.PAD_DEPTH))
+    assert len(whole) > 0 and sorted(map(tuple, short)) == sorted(map(tuple, whole))
