@@ -208,10 +208,14 @@ def order_level_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_products(lines: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct products per user (relative std ``rsd``)."""
+def approx_unique_products(lines: DataFrame, orders: DataFrame, log_size: int = 13) -> DataFrame:
+    """Estimate of distinct products per user, from sketches of up to 2^``log_size`` buckets.
+
+    A sketch of few values lists them, so it stays small for most users, and is exact there.
+    """
+    sketch = F.hll_sketch_agg("product_id", F.lit(log_size))
     return user_lines(lines, orders).groupBy("user_id").agg(
-        F.approx_count_distinct("product_id", rsd).alias("unique_products_est"), F.count(F.lit(1)).alias("lines")
+        F.hll_sketch_estimate(sketch).alias("unique_products_est"), F.count(F.lit(1)).alias("lines")
     )
 
 

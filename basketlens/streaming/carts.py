@@ -74,6 +74,9 @@ def run_cart_stream(
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        rules.unpersist()
+        popularity.unpersist()
+        name_departments.unpersist()
     return query
 
 

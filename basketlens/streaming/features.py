@@ -1,14 +1,14 @@
 """Keep the per-customer feature table current while order lines stream in.
 
-Every micro-batch writes, under its own batch id, the full feature row of each
-user it touches (an upsert: the newest version of a user's row is the current
-one) and the (user, order) and (user, product) pairs it saw first.  A batch reads
-only versions written by earlier batches and overwrites its own folders whole, so
+The table is one Parquet folder for each of the last micro-batches, and every folder holds one row
+for each user.  A micro-batch merges its lines into the newest earlier folder: rows of the users it touches are
+updated, new users are added, and the others stay.  Folders that no replay can need any more are deleted.
+A batch reads only what earlier batches wrote and overwrites its own folders whole, so
 a replay after a restart neither loses nor double-counts a line.
 
-Distinct counts stay exact across batches through the first-seen pair tables;
-line counts, spend (in exact cents) and the sums behind the standard deviation
-of days_since_prior_order are additive.
+Distinct counts stay exact across batches through tables of the (user, order) and (user, product) pairs,
+each stored once, by the batch that saw it first; line counts, spend (in exact cents) and the sums behind the
+standard deviation of days_since_prior_order are additive.
 """
 
 from __future__ import annotations
@@ -19,17 +19,25 @@ from pyspark.sql import functions as F
 from ..operators.enrich import distinct_orders, lowest_prices
 from .carts import earlier_batches, read_stream
 
-STATS = ["lines", "n_days", "sum_days", "sumsq_days", "spent"]
+#: The additive totals of a user's row.
+TOTALS = {
+    "lines": "long", "n_days": "long", "sum_days": "double", "sumsq_days": "double", "spent": "decimal(28,2)",
+    "orders": "long", "products": "long",
+}
 
 
-def latest(df: DataFrame, key: str = "user_id") -> DataFrame:
-    """Newest version (highest batch_id) of each key's row."""
-    cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r")).select(key, "_r.*")
+def stored_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches whose folder under ``path`` was written to its end, in order."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in done)
 
 
 def features_from_stats(state: DataFrame) -> DataFrame:
-    """The six customer features from the additive per-user state."""
+    """The six customer features from the totals of each user."""
     n = F.col("n_days")
     var = (F.col("sumsq_days") - F.col("sum_days") * F.col("sum_days") / n) / (n - 1)
     return state.select(
@@ -44,7 +52,7 @@ def features_from_stats(state: DataFrame) -> DataFrame:
 
 
 def update_batch(lines: DataFrame, batch_id: int, out_dir: str, orders: DataFrame, prices: DataFrame) -> None:
-    """Fold one micro-batch of order lines into the versioned feature table."""
+    """Merge one micro-batch of order lines into the feature table."""
     spark = lines.sparkSession
     known = lines.join(orders, "order_id").join(prices, "product_id", "left").persist()
     stats = known.groupBy("user_id").agg(
@@ -66,30 +74,21 @@ def update_batch(lines: DataFrame, batch_id: int, out_dir: str, orders: DataFram
             .groupBy("user_id").agg(F.count(F.lit(1)).alias(f"new_{kind}s"))
         )
     delta = stats.join(new_pairs[0], "user_id", "left").join(new_pairs[1], "user_id", "left")
-    prev = earlier_batches(spark, f"{out_dir}/state", batch_id)
-    cols = [*STATS, "orders", "products"]
-    if prev is not None:
-        prev = latest(prev)
-        prev = prev.join(delta.select("user_id"), "user_id", "left_semi")
-        merged = delta.join(prev.select("user_id", *[F.col(c).alias(f"_p_{c}") for c in cols]), "user_id", "left")
-    else:
-        merged = delta.select("*", *[F.lit(None).alias(f"_p_{c}") for c in cols])
-
-    def add(c: str, d) -> F.Column:
-        return (F.coalesce(F.col(f"_p_{c}"), F.lit(0)) + F.coalesce(d, F.lit(0))).alias(c)
-
-    state = merged.select(
-        "user_id",
-        add("lines", F.col("lines")), add("n_days", F.col("n_days")),
-        (F.coalesce(F.col("_p_sum_days"), F.lit(0.0)) + F.col("sum_days")).alias("sum_days"),
-        (F.coalesce(F.col("_p_sumsq_days"), F.lit(0.0)) + F.col("sumsq_days")).alias("sumsq_days"),
-        (F.coalesce(F.col("_p_spent"), F.lit(0).cast("decimal(28,2)")) + F.col("spent")).cast("decimal(28,2)").alias("spent"),
-        add("orders", F.col("new_orders")), add("products", F.col("new_products")),
-    )
-    state.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
+    delta = delta.withColumnsRenamed({"new_orders": "orders", "new_products": "products"})
+    before = [b for b in stored_batches(spark, f"{out_dir}/state") if b < batch_id]
+    if before:
+        # Rows of equal columns add up: the user's row so far and what this batch brings.
+        delta = delta.unionByName(spark.read.parquet(f"{out_dir}/state/batch_id={before[-1]}"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in TOTALS.items()]
+    delta.groupBy("user_id").agg(*sums).write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
     known.unpersist()
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_feature_stream(
     spark: SparkSession,
     source_folder: str,
@@ -104,16 +103,26 @@ def run_feature_stream(
     orders = distinct_orders(shop_orders).select("order_id", "user_id", "days_since_prior_order").persist()
     prices = lowest_prices(shelf_prices).persist()
     stream = read_stream(spark, source_folder, "order_lines", files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: update_batch(df, bid, out_dir, orders, prices)).option(
-        "checkpointLocation", checkpoint
-    )
+    written: list[int] = []
+
+    def fold(lines: DataFrame, batch_id: int) -> None:
+        update_batch(lines, batch_id, out_dir, orders, prices)
+        written.append(batch_id)
+        # A replay of this batch starts from the one before it; older folders of this run have no reader left.
+        while len(written) > 2:
+            _delete(spark, f"{out_dir}/state/batch_id={written.pop(0)}")
+
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        orders.unpersist()
+        prices.unpersist()
     return query
 
 
 def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current feature table: the newest state row of every user."""
-    return features_from_stats(latest(spark.read.parquet(f"{out_dir}/state")))
+    """The current feature table: one row for each user."""
+    newest = stored_batches(spark, f"{out_dir}/state")[-1]
+    return features_from_stats(spark.read.parquet(f"{out_dir}/state/batch_id={newest}"))

@@ -66,7 +66,26 @@ def test_feature_stream_equals_batch_after_restart(spark, data_root):
         if i in (0, 2):
             feature_stream.run_feature_stream(spark, source, out, ck, t.shop_orders, t.shelf_prices, files_per_trigger=1)
     got = feature_stream.read_features(spark, out)
+    assert got.count() == got.select("user_id").distinct().count()
+    # The first run wrote batch 0; of the second run's batches 1 and 2 both may still be needed.
+    assert feature_stream.stored_batches(spark, f"{out}/state") == [0, 1, 2]
     want = cjobs.features(t)
     cols = want.columns
     ok, msg = rows_match(got.select(*cols).collect(), [tuple(r) for r in want.collect()], cols, rel=1e-9)
     assert ok, msg
+
+
+def test_feature_table_keeps_no_old_rows(spark, scratch_dir):
+    lines = [(order, product, 1, 0) for order in range(1, 6) for product in (1, 2)]
+    schema = "order_id long, product_id long, add_to_cart_order int, reordered int"
+    source = os.path.join(scratch_dir, "source")
+    _arrive(spark.createDataFrame(lines, schema), source, "order_lines", ["order_id", "product_id"], 5)
+    orders = spark.createDataFrame(
+        [(i, 7, i, 0, 0, None if i == 1 else 2.0) for i in range(1, 6)],
+        "order_id long, user_id long, order_number int, order_dow int, order_hour_of_day int, days_since_prior_order double",
+    )
+    prices = spark.createDataFrame([(1, 0.1)], "product_id long, price double")
+    out = os.path.join(scratch_dir, "out")
+    feature_stream.run_feature_stream(spark, source, out, os.path.join(scratch_dir, "ck"), orders, prices, files_per_trigger=1)
+    assert feature_stream.stored_batches(spark, f"{out}/state") == [3, 4]
+    assert [tuple(r) for r in feature_stream.read_features(spark, out).collect()] == [(7, 5, 10, 2.0, 0.0, 2, 0.5)]
