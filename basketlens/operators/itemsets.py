@@ -4,10 +4,8 @@ All three return ``(items array<string> sorted, size int, count long, support do
 and agree exactly at the same count threshold.
 
 * :func:`fpgrowth` runs MLlib's parallel FP-Growth on basket arrays.
-* :func:`apriori` counts level k + 1 by extending each basket's frequent k-sets
-  with the basket's larger items: a join of the occurrence table with the long
-  form on ``order_id``.  Both sides stay partitioned by ``order_id``, so only the
-  per-set counts shuffle, after map-side partial aggregation.
+* :func:`apriori` extends each frequent k-set by the items that follow it in a basket, which travel with
+  the set, so only the counts of extensions shuffle, after map-side partial aggregation.
 * :func:`eclat` keeps a vertical layout: per set, bitmaps of 64 consecutive basket
   ids; a level-(k + 1) count is the popcount of ANDed bitmaps per block.
 
@@ -18,6 +16,7 @@ before the next one is counted, then released.
 from __future__ import annotations
 
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,20 +84,16 @@ def apriori(
 ) -> DataFrame:
     """Level-wise mining over long-form baskets ``(order_id, item)`` (distinct rows).
 
-    Every frequent k-set gets an integer id.  Level k keeps the occurrence table
-    ``(order_id, sid, last)``: the frequent k-sets each basket holds, with their
-    largest item.  Level k + 1 joins it with the basket's items greater than
-    ``last`` on ``order_id`` (both sides stay partitioned by basket) and counts
-    ``(sid, next)`` pairs, so the shuffle carries two primitive keys, never arrays.
-    A set can only be frequent if its k-prefix is, so counting extensions of
-    frequent prefixes finds every frequent set.
+    Frequent items are numbered from the rarest on, and each basket is written once as a sorted array of
+    these numbers.  Level k keeps ``(sid, rest)`` for every frequent k-set that a basket holds: the set's id and
+    the basket's items after its last one.  Exploding ``rest`` gives all extensions, so no level reads the
+    baskets again, and the counts shuffle two numbers.  A frequent item comes late in the order and leaves little
+    after it.  A set can only be frequent if its k-prefix is, so extending frequent prefixes finds every frequent set.
 
     With ``group`` (a column of ``items`` naming each basket's group, such as a
-    customer segment) every key carries the group, and ``min_count`` is a DataFrame
-    ``(group, min_count)``: each group is mined against its own baskets.  The result
-    then has the group column and no support.
+    customer segment) ``min_count`` is a DataFrame ``(group, min_count)``, and each group is mined against its own
+    baskets.  The result then has the group column and no support.
     """
-    spark = items.sparkSession
     keys = [group] if group else []
     clean = items.filter(F.col("item").isNotNull())
 
@@ -107,49 +102,43 @@ def apriori(
             return counted.join(F.broadcast(min_count), keys).filter(F.col("count") >= F.col("min_count")).drop("min_count")
         return counted.filter(F.col("count") >= min_count)
 
-    def with_ids(df: DataFrame, out: str) -> DataFrame:
-        # The ids are written with the rows, so every re-read sees the same ids.
-        return cut(df.withColumn(out, F.monotonically_increasing_id()))
-
-    f1 = with_ids(frequent(clean.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("count"))), "sid")
-    long = cut(clean.join(f1.select(*keys, "item"), [*keys, "item"], "left_semi").repartition("order_id"))
-    occ = long.join(f1.select(*keys, "item", "sid"), [*keys, "item"]).select(
-        *keys, "order_id", "sid", F.col("item").alias("last")
+    number = F.monotonically_increasing_id()  # written with the rows, so every re-read sees the same ids
+    singles = cut(frequent(clean.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("count"))).orderBy("count", "item").withColumn("sid", number))
+    basket = clean.join(singles.select(*keys, "item", "sid"), [*keys, "item"]).groupBy(*keys, "order_id").agg(
+        F.sort_array(F.collect_list("sid")).alias("rest")
     )
-    current = f1.select(*keys, "sid", F.array("item").alias("items"), "count")
+
+    def extended(held: DataFrame) -> DataFrame:
+        """Each extension by an item ``next`` that leaves others to follow."""
+        places = held.select("*", F.posexplode(F.expr("slice(rest, 1, size(rest) - 1)")).alias("at", "next"))
+        return places.withColumn("rest", F.expr("slice(rest, at + 2, size(rest))")).drop("at")
+
+    held = cut(basket.filter(F.size("rest") > 1).select("rest"))
+    occurrences = extended(held).withColumnRenamed("next", "sid")
+    current = singles.select(*keys, "sid", F.array("item").alias("items"), "count")
     levels = [current]
-    k = 1
-    while max_len is None or k < max_len:
-        nxt = long.select("order_id", F.col("item").alias("next"))
-        ext = occ.join(nxt, "order_id").filter(F.col("next") > F.col("last")).select(*keys, "order_id", "sid", "next")
-        counts = frequent(ext.groupBy(*keys, "sid", "next").agg(F.count(F.lit(1)).alias("count")))
-        found = with_ids(counts, "nsid")
+    while max_len is None or len(levels) < max_len:
+        counts = occurrences.select("sid", F.explode("rest").alias("next")).groupBy("sid", "next").agg(F.count(F.lit(1)).alias("count"))
+        if not group:
+            counts = frequent(counts)
+        grown = counts.join(current.drop("count"), "sid").join(singles.select(F.col("sid").alias("next"), "item"), "next")
+        grown = frequent(grown) if group else grown
+        found = cut(grown.select(*keys, "sid", "next", "count", F.concat("items", F.array("item")).alias("items"), number.alias("grown")))
         if found.isEmpty():
             break
-        grown = cut(
-            found.join(current.select(*keys, "sid", "items"), [*keys, "sid"]).select(
-                *keys, F.col("nsid").alias("sid"), F.concat("items", F.array("next")).alias("items"), "count"
-            )
-        )
-        levels.append(grown)
-        if max_len is not None and k + 1 >= max_len:
-            break
-        held, occ = occ, cut(
-            ext.join(found.select(*keys, "sid", "next", "nsid"), [*keys, "sid", "next"]).select(
-                *keys, "order_id", F.col("nsid").alias("sid"), F.col("next").alias("last")
-            )
-        )
-        if k > 1:
-            release(held)
-        current = grown
-        k += 1
-    result = levels[0].drop("sid")
-    for lv in levels[1:]:
-        result = result.unionByName(lv.drop("sid"))
+        current = found.select(*keys, F.col("grown").alias("sid"), "items", "count")
+        levels.append(current)
+        if max_len is None or len(levels) < max_len:
+            longer = extended(occurrences).join(found.select("sid", "next", "grown"), ["sid", "next"])
+            last, held = held, cut(longer.select(F.col("grown").alias("sid"), "rest"))
+            release(last)
+            occurrences = held
+    release(held)
+    result = reduce(DataFrame.unionByName, [level.drop("sid") for level in levels])
     if group:
         return result.select(group, F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                              F.col("count").cast("long").alias("count"))
-    return _finish(result, n) if n else _finish(spark.createDataFrame([], "items array<string>, count long"), 1)
+    return _finish(result, n or 1)
 
 
 def eclat(items: DataFrame, min_count: int, n: int, max_len: int | None = None) -> DataFrame:

@@ -99,10 +99,14 @@ def _top_baskets(t: Tables, top_n_products: int | None) -> DataFrame:
 
 
 def fpgrowth_itemsets(spark: SparkSession, base_dir: str, top_n_products: int = 500, min_support: float = 0.002) -> DataFrame:
-    """Every frequent item set over the baskets of the most bought names, by FP-Growth."""
+    """Every frequent item set over the baskets of the most bought names.
+
+    The sets are those that FP-Growth gives.  They are mined level by level, because FP-Growth sends the
+    whole tree of a product that is in every tenth basket to one task.
+    """
     items = _top_baskets(Tables(spark, base_dir), top_n_products).persist()
     n = I.basket_count(items)
-    return I.fpgrowth(B.baskets_from_items(items), I.min_count_ceiling(min_support, n), n)
+    return I.apriori(items, I.min_count_ceiling(min_support, n), n)
 
 
 def apriori_all_baskets(spark: SparkSession, base_dir: str, top_n_products: int = 200, min_support: float = 0.01) -> DataFrame:
@@ -126,7 +130,7 @@ def all_revenue_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     items = _top_baskets(t, 500).persist()
     n = I.basket_count(items)
-    sets = I.fpgrowth(B.baskets_from_items(items), I.min_count_ceiling(0.002, n), n).persist()
+    sets = I.apriori(items, I.min_count_ceiling(0.002, n), n).persist()
     valued = I.itemset_utility(sets, _prices(t))
     rules = R.label_rules(R.rule_utility(R.association_rules(sets, n, min_lift=1.0), valued))
     return rules.select(
@@ -226,7 +230,7 @@ def validated_rules(
     support on the held-out baskets; also the training baskets and their count."""
     train, val = _holdout(t)
     n = I.basket_count(train)
-    sets = I.fpgrowth(B.baskets_from_items(train), I.min_count_ceiling(min_support, n), n).persist()
+    sets = I.apriori(train, I.min_count_ceiling(min_support, n), n).persist()
     rules = R.association_rules(sets, n, min_confidence=min_confidence, min_lift=min_lift)
     singles = sets.filter(F.col("size") == 1).select(F.element_at("items", 1).alias("item"), "support")
     rules = R.consequent_popularity(rules, singles).filter(F.col("consequent_popularity") < max_popularity)
@@ -280,7 +284,7 @@ def support_sweep(spark: SparkSession, base_dir: str, supports=SWEEP_SUPPORTS, m
     n = I.basket_count(train)
     thresholds = [(float(s), I.min_count_ceiling(s, n)) for s in supports]
     lowest = min(c for _, c in thresholds)
-    sets = I.fpgrowth(B.baskets_from_items(train), lowest, n).persist()
+    sets = I.apriori(train, lowest, n).persist()
     rules = R.association_rules(sets, n, min_confidence=min_confidence)
 
     def at_least(df: DataFrame) -> list[int]:
