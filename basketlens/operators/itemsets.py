@@ -151,7 +151,7 @@ def eclat(items: DataFrame, min_count: int, n: int, max_len: int | None = None)
     """
     spark = items.sparkSession
     clean = items.filter(F.col("item").isNotNull())
-    f1 = _frequent_items(clean, min_count)
+    f1 = cut(_frequent_items(clean, min_count))
     bits1 = (
         clean.join(f1.select("item"), "item", "left_semi")
         .groupBy("item", F.shiftright(F.col("order_id"), BLOCK_BITS).alias("block"))

@@ -34,6 +34,18 @@ def _prices(t: Tables) -> DataFrame:
     return _name_price_map(t.order_lines, t.products, t.shelf_prices)
 
 
+def mined_sets(items: DataFrame, min_support: float, miner=I.apriori, least=I.min_count_ceiling, **options) -> tuple[DataFrame, int]:
+    """Frequent item sets of long-form baskets, and the number of baskets.
+
+    The miners write every level, so the baskets are read no more once this returns, and leave the cache.
+    """
+    items = items.persist()
+    n = I.basket_count(items)
+    sets = miner(items, least(min_support, n), n, **options)
+    items.unpersist()
+    return sets, n
+
+
 def revenue_rules(
     t: Tables,
     top_n_products: int = 500,
@@ -48,10 +60,7 @@ def revenue_rules(
     rules need; otherwise every set size is mined.  Lift is never below 1
     (``max(1, min_lift)``).
     """
-    items = B.basket_items(_named(t), top_n_products).persist()
-    n = I.basket_count(items)
-    min_count = I.min_count_ceiling(min_support, n)
-    sets = I.apriori(items, min_count, n, max_len=2 if one_to_one_only else None)
+    sets, n = mined_sets(_top_baskets(t, top_n_products), min_support, max_len=2 if one_to_one_only else None)
     valued = I.itemset_utility(sets, _prices(t))
     rules = R.association_rules(
         sets, n, min_confidence=min_confidence, min_lift=max(1.0, min_lift), one_to_one=one_to_one_only
@@ -104,33 +113,26 @@ def fpgrowth_itemsets(spark: SparkSession, base_dir: str, top_n_products: int =
     The sets are those that FP-Growth gives.  They are mined level by level, because FP-Growth sends the
     whole tree of a product that is in every tenth basket to one task.
     """
-    items = _top_baskets(Tables(spark, base_dir), top_n_products).persist()
-    n = I.basket_count(items)
-    return I.apriori(items, I.min_count_ceiling(min_support, n), n)
+    return mined_sets(_top_baskets(Tables(spark, base_dir), top_n_products), min_support)[0]
 
 
 def apriori_all_baskets(spark: SparkSession, base_dir: str, top_n_products: int = 200, min_support: float = 0.01) -> DataFrame:
     """Level-wise mining over every basket of the 200 most bought names."""
-    items = _top_baskets(Tables(spark, base_dir), top_n_products).persist()
-    n = I.basket_count(items)
-    return I.apriori(items, I.min_count_ceiling(min_support, n), n)
+    return mined_sets(_top_baskets(Tables(spark, base_dir), top_n_products), min_support)[0]
 
 
 def eclat_all_baskets(
     spark: SparkSession, base_dir: str, top_n_products: int = 100, min_support: float = 0.01, min_count: int | None = None
 ) -> DataFrame:
     """Id-set intersection mining over every basket, with the rounded-down count threshold."""
-    items = _top_baskets(Tables(spark, base_dir), top_n_products).persist()
-    n = I.basket_count(items)
-    return I.eclat(items, min_count if min_count is not None else I.min_count_floor(min_support, n), n)
+    least = I.min_count_floor if min_count is None else lambda share, n: min_count
+    return mined_sets(_top_baskets(Tables(spark, base_dir), top_n_products), min_support, I.eclat, least)[0]
 
 
 def all_revenue_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rule of any size from the 500-name baskets, with metrics and utility."""
     t = Tables(spark, base_dir)
-    items = _top_baskets(t, 500).persist()
-    n = I.basket_count(items)
-    sets = I.apriori(items, I.min_count_ceiling(0.002, n), n).persist()
+    sets, n = mined_sets(_top_baskets(t, 500), 0.002)
     valued = I.itemset_utility(sets, _prices(t))
     rules = R.label_rules(R.rule_utility(R.association_rules(sets, n, min_lift=1.0), valued))
     return rules.select(
@@ -168,8 +170,7 @@ def item_support(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sample_rules(items: DataFrame, min_support: float, min_confidence: float) -> tuple[DataFrame, DataFrame, int]:
-    n = I.basket_count(items)
-    sets = I.apriori(items, I.min_count_ceiling(min_support, n), n).persist()
+    sets, n = mined_sets(items, min_support)
     rules = R.association_rules(sets, n, min_confidence=min_confidence)
     return sets, rules, n
 
@@ -179,20 +180,18 @@ def apriori_comparison(spark: SparkSession, base_dir: str, top_n_products: int =
     """Level-wise rules on a fixed 5,000-basket sample of the 200 most bought names,
     filtered by confidence only.
     """
-    items = B.sample_baskets(_top_baskets(Tables(spark, base_dir), top_n_products), sample_size).persist()
+    items = B.sample_baskets(_top_baskets(Tables(spark, base_dir), top_n_products), sample_size)
     _, rules, _ = _sample_rules(items, min_support, min_confidence)
     return rules.select("antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
 
 
 def write_apriori_comparison(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, int]:
     """Write the sample's rule table and report how many item sets and rules the sample gave."""
-    items = B.sample_baskets(_top_baskets(Tables(spark, base_dir), 200), 5000).persist()
+    items = B.sample_baskets(_top_baskets(Tables(spark, base_dir), 200), 5000)
     sets, rules, _ = _sample_rules(items, 0.01, 0.2)
     kept = rules.select("antecedents", "consequents", "support", "confidence", "lift", "leverage", "conviction")
     save_dataframe(kept, f"{out_dir}/apriori_rules_sample")
     counts = {"itemsets": sets.count(), "rules": spark.read.parquet(f"{out_dir}/apriori_rules_sample").count()}
-    sets.unpersist()
-    items.unpersist()
     return counts
 
 
@@ -205,9 +204,8 @@ def write_eclat_demo(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
 def eclat_demo(spark: SparkSession, base_dir: str, top_n_products: int = 100, sample_size: int = 10000,
                min_support: float = 0.01) -> DataFrame:
     """Frequent item sets of a 10,000-basket sample over the 100 most bought names."""
-    items = B.sample_baskets(_top_baskets(Tables(spark, base_dir), top_n_products), sample_size).persist()
-    n = I.basket_count(items)
-    sets = I.eclat(items, I.min_count_floor(min_support, n), n)
+    items = B.sample_baskets(_top_baskets(Tables(spark, base_dir), top_n_products), sample_size)
+    sets, _ = mined_sets(items, min_support, I.eclat, I.min_count_floor)
     labelled = sets.select(item_label("items").alias("itemset"), "support", F.col("count").alias("support_count"))
     return global_rank(labelled, [("support", False), ("itemset", True)]).select("rank", "itemset", "support", "support_count")
 
@@ -230,7 +228,7 @@ def validated_rules(
     support on the held-out baskets; also the training baskets and their count."""
     train, val = _holdout(t)
     n = I.basket_count(train)
-    sets = I.apriori(train, I.min_count_ceiling(min_support, n), n).persist()
+    sets = I.apriori(train, I.min_count_ceiling(min_support, n), n)
     rules = R.association_rules(sets, n, min_confidence=min_confidence, min_lift=min_lift)
     singles = sets.filter(F.col("size") == 1).select(F.element_at("items", 1).alias("item"), "support")
     rules = R.consequent_popularity(rules, singles).filter(F.col("consequent_popularity") < max_popularity)
@@ -284,7 +282,7 @@ def support_sweep(spark: SparkSession, base_dir: str, supports=SWEEP_SUPPORTS, m
     n = I.basket_count(train)
     thresholds = [(float(s), I.min_count_ceiling(s, n)) for s in supports]
     lowest = min(c for _, c in thresholds)
-    sets = I.apriori(train, lowest, n).persist()
+    sets = I.apriori(train, lowest, n)
     rules = R.association_rules(sets, n, min_confidence=min_confidence)
 
     def at_least(df: DataFrame) -> list[int]:
@@ -292,7 +290,7 @@ def support_sweep(spark: SparkSession, base_dir: str, supports=SWEEP_SUPPORTS, m
         return list(df.agg(*[F.count_if(F.col("count") >= c) for _, c in thresholds]).first())
 
     rows = [(s, i, r) for (s, _), i, r in zip(thresholds, at_least(sets), at_least(rules))]
-    sets.unpersist()
+    train.unpersist()
     return spark.createDataFrame(sorted(rows), "min_support double, itemsets long, num_rules long")
 
 
@@ -301,7 +299,7 @@ def compare_miners(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     rules, train, n = validated_rules(t)
     fp_sets = I.fpgrowth(B.baskets_from_items(train), I.min_count_ceiling(0.003, n), n)
-    sample = B.sample_baskets(train, 5000).persist()
+    sample = B.sample_baskets(train, 5000)
     sets, sample_rules, n_sample = _sample_rules(sample, 0.01, 0.2)
     rows = [
         ("fpgrowth", n, 0.003, fp_sets.count(), rules.count()),
