@@ -30,15 +30,23 @@ def test_counts_and_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_seats_stay_within_customers():
+def test_tables_stay_within_customers():
     draw = np.random.default_rng(1)
     count = draw.integers(0, 50, 500) * (draw.random(500) < 0.7) + 0
     count[3] = 100_000
-    word = np.sort(draw.integers(0, 80, 500))
-    word = np.unique(word, return_inverse=True)[1]
-    seats, parent, tables, customers, heads = P.seat_words(word, draw.integers(0, 256, 500), count.astype(np.int64), 1.0, 1)
-    assert (seats >= 0).all() and (seats <= count).all() and (parent >= 0).all()
-    assert math.isclose(tables.sum(), customers) and heads <= customers <= count.sum()
+    pairs = draw.choice(80 * 80, 500, replace=False)
+    word, context = pairs // 80, pairs % 80
+    before, after = (np.bincount(x, count > 0, 80).astype(np.int64) for x in (word, context))
+    tables = P.seat_pairs(word, context, count, before, after, np.count_nonzero(before), before.sum(), 1) / P.SAMPLES
+    assert (tables >= np.minimum(count, 1)).all() and (tables <= count).all()
+
+
+def test_each_word_is_its_own_context(spark):
+    rows = [(i, "sing alpha" if i % 2 else "ring beta", False) for i in range(200)]
+    rows += [(1000, "sing alpha", True), (1001, "sing beta", True), (1002, "ring beta", True), (1003, "ring alpha", True)]
+    found = P.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    score = {r.doc_id: r.score for r in found.collect()}
+    assert score[1000] > score[1001] + 1 and score[1002] > score[1003] + 1
 
 
 def test_empty_table(spark):
