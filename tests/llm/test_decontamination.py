@@ -47,6 +47,15 @@ def test_every_contained_item_is_found(spark, monkeypatch):
     assert _found(spark, docs, items) == sorted(want)
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "水的化学式是什么"), (3, "Ozymandias"), (4, "?!"), (5, "首都はどこ")]
+    docs = [
+        (1, "Q: who wrote Hamlet - a play"), (2, "Hamlet, who wrote letters"), (3, "请问:水的化学式是什么？谢谢"), (4, "水是什么"),
+        (5, "I met Ozymandias."), (6, "日本の首都はどこですか"), (7, "?!"),
+    ]
+    assert _found(spark, docs, items) == [(1, 1, 1.0), (3, 2, 1.0), (5, 3, 1.0), (6, 5, 1.0)]
+
+
 def test_empty_tables(spark):
     assert _found(spark, [], [(1, "a b c d e f")]) == []
     assert _found(spark, [(1, "a b c d e f")], []) == []
