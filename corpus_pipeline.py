@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.lineage import ensure_checkpoint_dir
 from basketlens.llm import byte_bpe, decontamination, language_id, line_rules, simhash
-from basketlens.llm.text import read
+from basketlens.llm.text import packed, read
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,22 +41,31 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judged.select(row.alias("row")).select("row.*")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``row`` beside its own ``key``.  They are written together, so that no later read changes a key."""
+    path = f"{ensure_checkpoint_dir(docs.sparkSession)}/keyed-{uuid.uuid4().hex}"
+    packed(docs).withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest doc_id.
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id, or any if none has one.
 
-    Rows that repeat a kept doc_id are one document.  Without a doc_id a document has no group and stays.
+    Only texts decide what a group is; rows may share a doc_id or lack one.
     """
-    groups = simhash.near_duplicates(docs.filter("doc_id IS NOT NULL"))
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    one = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return one.unionByName(docs.filter("doc_id IS NULL"))
+    rows = _keyed(docs)
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), "key").select(F.col("doc_id").alias("key"), "component_id")
+    rank = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("key"))
+    ranked = rows.select("key", rank.alias("rank")).join(groups, "key")
+    kept = ranked.groupBy("component_id").agg(F.min("rank")["key"].alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    found = decontamination.contained_items(docs.select("doc_id", "text"), read(spark, sf_dir, "benchmark"))
-    leaks = found.select(F.col("row.doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak_id"]), "left_anti")
+    """Drop the rows whose text contains a benchmark item."""
+    rows = _keyed(docs)
+    found = decontamination.contained_items(rows.select("key", "row.text"), read(spark, sf_dir, "benchmark"))
+    return rows.join(found.select("row.key").distinct(), "key", "left_anti").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
