@@ -4,7 +4,8 @@ A line fails by one of three rules:
 
 - navigation: menus and link bars, told by their separators;
 - boilerplate: short notices that sites repeat (cookies, rights, log-in prompts);
-- punctuation: headings and fragments without any sentence punctuation.
+- punctuation: headings and fragments without any sentence punctuation.  Lines that one sentence runs through
+  are judged together, so text with hard line breaks stays whole.
 
 A document is rejected when the removed lines held more than a given share of its text, or when the
 basic measures fail: fewer than 50 words, or over half of the words inside repeated 3-word windows.
@@ -35,14 +36,18 @@ BOILERPLATE = (
 )
 
 
-def failed_rule(line: Column) -> Column:
-    """The rule that ``line`` fails, or null.  A blank line fails none."""
+def _ends(line: Column) -> Column:
+    return line.rlike(r"[.!?…:;。！？][\"'”’»)\]]*\s*$")
+
+
+def failed_rule(line: Column, passage: Column) -> Column:
+    """The rule that ``line`` fails, or null; ``passage`` is the line with those that it continues.  A blank line fails none."""
     bare = F.btrim(line, F.lit(WHITE))
     separators = F.length(line) - F.length(F.translate(line, "|»›•", ""))
     navigation = (separators >= 3) & (F.length(line) < separators * 25)
     notice = (F.length(line) <= NOTICE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
-    ends = line.rlike(r"[.!?…:;。！？][\"'”’»)\]]*\s*$")
-    heading = ~ends & ((F.length(bare) < HEADING_CHARS) | ~line.rlike(r"[.!?…,;:。！？，]"))
+    short = F.length(F.btrim(passage, F.lit(WHITE))) < HEADING_CHARS
+    heading = ~_ends(passage) & (short | ~passage.rlike(r"[.!?…,;:。！？，]"))
     return (
         F.when(bare == "", None)
         .when(navigation, "navigation")
@@ -51,6 +56,27 @@ def failed_rule(line: Column) -> Column:
     )
 
 
+def _runs_on(line: Column, after: Column) -> Column:
+    """Whether a sentence runs from ``line`` into the line ``after`` it.
+
+    It does if that one starts in lower case, or if its first word had no room: a break that wraps text comes only
+    where the next word would make the line longer than its neighbours.  A heading leaves room.
+    """
+    word = F.regexp_extract(after, r"^\s*([\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|\S+)", 1)
+    full = F.length(line) + 1 + F.length(word) > F.greatest(F.length(line), F.length(after))
+    filled = (F.btrim(line, F.lit(WHITE)) != "") & (F.btrim(after, F.lit(WHITE)) != "")
+    return F.coalesce(filled & ~_ends(line) & (after.rlike(r"^\s*\p{Ll}") | full), F.lit(False))
+
+
+def _judged(lines: Column) -> Column:
+    """Array of (line, rule) for the array ``lines``."""
+    # One line feed inside a passage and two between passages; only a passage of its own can be empty.
+    feed = lambda a, l, i: F.when(i == F.size(a) - 1, "").when(_runs_on(l, F.get(a, i + 1)), "\n").otherwise("\n\n")
+    joined = bind(lines, lambda a: F.array_join(F.transform(a, lambda l, i: F.concat(l, feed(a, l, i))), ""))
+    judge = lambda p: F.transform(F.split(p, "\n"), lambda l: F.struct(l.alias("line"), failed_rule(l, p).alias("rule")))
+    return F.flatten(F.transform(F.split(joined, "\n\n"), judge))
+
+
 def _repeat_words(words: Column) -> Column:
     """How many of ``words`` lie in 3-word windows that occur twice or more."""
 
@@ -84,7 +110,7 @@ def judge_lines(docs: DataFrame, text: str = "text", max_removed: float = MAX_RE
     frame = packed(docs, F.coalesce(F.col(text), F.lit("")).alias("body"))
     frame = frame.withColumn("words", split_words(F.col("body")))
     frame = frame.withColumn("lines", F.split("body", "\n"))
-    frame = frame.withColumn("judged", F.transform("lines", lambda l: F.struct(l.alias("line"), failed_rule(l).alias("rule"))))
+    frame = frame.withColumn("judged", _judged(F.col("lines")))
     frame = frame.withColumn("full_lines", F.filter("lines", lambda l: F.btrim(l, F.lit(WHITE)) != ""))
     frame = frame.withColumn("removed_lines", F.filter("judged", lambda j: j["rule"].isNotNull()))
     frame = frame.select(

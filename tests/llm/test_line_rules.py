@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from basketlens.llm.line_rules import judge_lines
@@ -44,3 +45,15 @@ def test_failed_lines_go_and_gutted_documents_are_rejected(spark):
     assert found[2].clean_text == good and [l.rule for l in found[2].removed_lines] == ["navigation", "boilerplate"]
     assert judge_lines(docs).filter("kept").select("row.*").columns == docs.columns
     assert judge_lines(docs.limit(0)).count() == 0
+
+
+def test_text_with_hard_line_breaks_stays_whole(spark):
+    draw = random.Random(5)
+    prose = " ".join(" ".join(draw.choices([*WORDS, "Anna", "Bergen"], k=30)).capitalize() + "." for _ in range(8))
+    texts = [textwrap.fill(prose, width) for width in (40, 55, 75)]
+    headed = [f"Home\nLatest News\n{t}\n\nAbout Us\n\n{t}" for t in texts]
+    rows = judge_lines(spark.createDataFrame(list(enumerate(texts + headed)), "doc_id long, text string")).collect()
+    found = {r.row.doc_id: r for r in rows}
+    for i, text in enumerate(texts):
+        assert found[i].clean_text == text and not found[i].removed_lines
+        assert [l.line for l in found[i + 3].removed_lines] == ["Home", "Latest News", "About Us"]
