@@ -114,10 +114,11 @@ def fit_languages(x: np.ndarray, labels: list[str]) -> LanguageModel | None:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Fit on about ``rows`` of the rows that have a label and letters, drawn by a hash of the text."""
+    """Fit on about ``rows`` of the different texts that have a label and letters, drawn by a hash of the text."""
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     known = known.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(known.groupBy("lang").count().collect())
+    # Copies are one text in the sample, so they are one here.
+    counts = dict(known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text"))).collect())
     if not counts:
         return None
     share = rows / len(counts)

@@ -40,3 +40,12 @@ def test_odd_rows(spark):
     assert [r.lang_pred for r in L.identify(docs, one).collect()] == ["und", "und", "und", "en", "en"]
     none = L.learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert none is None and {r.lang_pred for r in L.identify(docs, none).collect()} == {"und"}
+
+
+def test_copies_do_not_starve_their_language(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(L, "fit_languages", lambda x, labels: seen.extend(labels))
+    rows = [(f"the water {i}", "en") for i in range(300)] + [(f"das wasser {i}", "de") for i in range(300)]
+    rows += [("das wasser", "de")] * 30_000
+    L.learn_languages(spark.createDataFrame(rows, "text string, lang string"), rows=200)
+    assert 60 < seen.count("de") < 140 and 60 < seen.count("en") < 140
