@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -34,11 +34,13 @@ from .text import read
 VOCABULARY = "byte_bpe_50k.json"
 #: All white space of Unicode.  No word has a border inside a run of it followed by other characters, but at its start.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Characters of text whose ids a task remembers; it starts anew beyond them.
-REMEMBERED = 16_000_000
+#: Bytes, by a rough count, that a task spends on remembering words; it starts anew beyond them.
+REMEMBERED = 50_000_000
 #: A character that stands for no byte, put between words.
 BORDER = "\u0100"
 NEVER = 1 << 40
+#: Bytes of a word from which on its merges are queued.
+LONG = 100
 
 
 class Vocabulary(NamedTuple):
@@ -80,7 +82,8 @@ class Merges:
         self.left[made], self.right[made], self.born[made] = left, right, turn
         order = np.argsort(left * n + right)
         self.pairs, self.turns = (left * n + right)[order], turn[order]
-        self.results = dict(zip(zip(left.tolist(), right.tolist()), zip(turn.tolist(), made.tolist())))
+        self.turn_of = dict(zip(zip(left.tolist(), right.tolist()), turn.tolist()))
+        self.made = [-1, *made.tolist()]
         #: Tokens that their own text is encoded to.  Parts are older than what they make, so one pass per depth settles it.
         self.sound = self.apart(self.left, self.right, self.born) | (self.born == 0)
         self.sound[made[turn != self.born[made]]] = False
@@ -118,23 +121,41 @@ class Merges:
         return good
 
     def merge(self, parts: list[int]) -> list[int]:
-        """The exact encoding of a word given as the ids of its bytes: the earliest merge first, leftmost of equal ones."""
+        """The exact encoding of a word given as the ids of its bytes: the earliest merge first, leftmost of equal ones.
+
+        Long words keep their possible merges in a queue; for others it is faster to look for the earliest in a list.
+        """
+        if len(parts) > LONG:
+            return self._merge_long(parts)
+        turn_of = self.turn_of.get
+        turns = [turn_of(pair, NEVER) for pair in pairwise(parts)]
+        while turns and (best := min(turns)) < NEVER:
+            i = turns.index(best)
+            parts[i : i + 2] = [self.made[best]]
+            del turns[i]
+            if i < len(turns):
+                turns[i] = turn_of((parts[i], parts[i + 1]), NEVER)
+            if i:
+                turns[i - 1] = turn_of((parts[i - 1], parts[i]), NEVER)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         queue: list[tuple[int, int, int, int]] = []
 
         def offer(i: int) -> None:
             j = after[i]
-            if i >= 0 and j < len(parts) and (found := self.results.get((parts[i], parts[j]))):
-                heapq.heappush(queue, (found[0], i, parts[i], parts[j]))
+            if i >= 0 and j < len(parts) and (turn := self.turn_of.get((parts[i], parts[j]))):
+                heapq.heappush(queue, (turn, i, parts[i], parts[j]))
 
         for i in range(len(parts)):
             offer(i)
         while queue:
-            _, i, x, y = heapq.heappop(queue)
+            turn, i, x, y = heapq.heappop(queue)
             j = after[i]
             if parts[i] != x or j >= len(parts) or parts[j] != y:
                 continue
-            parts[i], parts[j], after[i] = self.results[x, y][1], -1, after[j]
+            parts[i], parts[j], after[i] = self.made[turn], -1, after[j]
             if after[j] < len(parts):
                 before[after[j]] = i
             offer(i)
@@ -172,11 +193,10 @@ class SpeculativeBpe:
         cut = [self._pieces(text or "") for text in texts]
         new = set(chain.from_iterable(cut)).difference(self.known)
         if new:
-            size = sum(map(len, new))
+            size = sum(200 + 5 * len(piece) for piece in new)
             if self.held + size > REMEMBERED:
                 self.known, self.held = dict(self.added), 0
                 new = set(chain.from_iterable(cut)).difference(self.known)
-                size = sum(map(len, new))
             self.held += size
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]

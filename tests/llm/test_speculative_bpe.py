@@ -56,6 +56,7 @@ def test_guesses_and_exact_merging_agree(coders):
     words = sorted({bytes(rng.choice(list(b"etaoinshrdlu"), rng.integers(1, 14)).tolist()) for _ in range(3000)})
     merged = [own.merges.merge([own.bytes[b] for b in w]) for w in words]
     assert [ids_of(p) for p in own.encode_words(words)] == merged
+    assert merged == [own.merges._merge_long([own.bytes[b] for b in w]) for w in words]
     assert merged == [other.encode(w.decode(), add_special_tokens=False).ids for w in words]
 
 
@@ -69,7 +70,7 @@ def test_forgetting_words_changes_nothing(coders, monkeypatch):
     own, _ = coders
     texts = [f"word{i} <|endoftext|> and {i * 7919} more" for i in range(300)]
     expected = own.encode(texts)
-    monkeypatch.setattr(S, "REMEMBERED", 50)
+    monkeypatch.setattr(S, "REMEMBERED", 5000)
     assert [own.encode([t])[0] for t in texts] == expected
 
 
