@@ -35,13 +35,6 @@ def baskets_from_items(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
-def build_transactions(named: DataFrame, top_n_products: int | None = 500) -> DataFrame:
-    """Baskets over the ``top_n_products`` most bought names.  Orders holding none of
-    them disappear, so the support denominator counts only the remaining baskets.
-    """
-    return baskets_from_items(basket_items(named, top_n_products))
-
-
 def holdout_split(items: DataFrame, train_fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Split long-form baskets by a keyed hash of ``order_id``: training baskets have
     u < train_fraction.  Validation baskets keep only training items; baskets that
@@ -75,11 +68,3 @@ def item_support(items: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(n)).select(
         "item", "baskets", (F.col("baskets") / F.col("_n")).alias("support")
     )
-
-
-def encode_transactions(baskets: DataFrame, vocabulary: list[str]):
-    """One-hot encode baskets as binary sparse vectors over a sorted vocabulary."""
-    from pyspark.ml.feature import CountVectorizerModel
-
-    model = CountVectorizerModel.from_vocabulary(sorted(vocabulary), inputCol="items", outputCol="features", binary=True)
-    return model.transform(baskets)

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import item_label
-from ..functions.lineage import cut
+from ..functions.lineage import cut, new_folder
 from ..functions.ordering import global_rank, top_n
 from ..operators import baskets as B
+from ..operators import basket_matrix as X
 from ..operators import itemsets as I
 from ..operators import rules as R
 from ..operators.enrich import name_price_map as _name_price_map
 from ..operators.enrich import named_lines
 from ..operators.high_utility import high_utility_itemsets as _high_utility_itemsets
 from ..sources.sinks import save_dataframe
-from ..sources.tables import Tables
+from ..sources.tables import Tables, read_stored
 
 REVENUE_COLUMNS = [
     "rank", "antecedents_str", "consequents_str", "support", "confidence", "lift", "rule_utility", "expected_revenue",
@@ -341,3 +342,18 @@ def write_rules_by_segment(spark: SparkSession, base_dir: str, out_dir: str) ->
         part = rules.filter(F.col("segment") == r["segment"]).drop("segment")
         save_dataframe(part, f"{out_dir}/rules_segment_{r['segment']}.csv", fmt="csv")
     return rules
+
+
+def write_basket_matrix(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Store all baskets as a one-hot matrix over every product name, with the vocabulary that names its columns."""
+    items = _named(Tables(spark, base_dir)).select("order_id", F.col("product_name").alias("item"))
+    save_dataframe(X.vocabulary(items), f"{out_dir}/basket_vocabulary")
+    words = read_stored(spark, out_dir, "basket_vocabulary")
+    save_dataframe(X.one_hot(items, words), f"{out_dir}/basket_matrix")
+    return {"basket_vocabulary": words, "basket_matrix": read_stored(spark, out_dir, "basket_matrix")}
+
+
+def basket_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often every two products are bought together, from the stored matrix of all baskets."""
+    stored = write_basket_matrix(spark, base_dir, new_folder(spark, "baskets"))
+    return X.pair_counts(stored["basket_matrix"], stored["basket_vocabulary"])

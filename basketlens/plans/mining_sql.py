@@ -18,6 +18,10 @@ SELECT product_name, min(product_id) AS product_id, arg_min(price, product_id) A
 ITEM_SUPPORT = f"""WITH {_NAMED}, b AS (SELECT DISTINCT order_id, item FROM named)
 SELECT item, count(*) AS baskets, count(*) / (SELECT count(DISTINCT order_id) FROM b) AS support FROM b GROUP BY item"""
 
+BASKET_MATRIX = f"""WITH {_NAMED}, b AS (SELECT DISTINCT order_id, item FROM named)
+SELECT x.item AS item_a, y.item AS item_b, count(*) AS baskets
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.item <= y.item GROUP BY ALL"""
+
 
 def _revenue_rules(top_n: int = 500, min_support: str = "0.002", min_conf: str = "0.1") -> str:
     return f"""WITH {_NAMED},
