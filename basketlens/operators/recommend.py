@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import similar_names
 from ..functions.lineage import cut
 from ..functions.ordering import rank_within, top_per_group
+from .contained_sets import contained_sets
 
 PAD_DEPTH = 64
 NO_DEPARTMENT = "\u0000"
@@ -316,18 +317,12 @@ def recommend_by_antecedent(carts: DataFrame, rules: DataFrame, top_k: int = 5)
 
 
 def recommend_by_subset(carts: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
-    """Rules whose whole antecedent set lies inside the cart; the k strongest per cart.
-
-    Each rule joins carts through its first antecedent item only, then the full
-    containment test runs on the cart's item array."""
-    sets = carts.select("cart_id", F.array_distinct("items").alias("cart"))
-    items = sets.select("cart_id", "cart", F.explode("cart").alias("_anchor"))
+    """Rules whose whole antecedent set lies inside the cart; the k strongest per cart."""
     order = [F.col("confidence").desc_nulls_last(), F.col("lift").desc_nulls_last(), F.col("antecedents_str").asc(),
              F.col("consequents_str").asc()]
     # A cart takes at most k rules of one antecedent set, so only the best ones of each set are joined.
     best = top_per_group(rules.filter(F.size("antecedents") > 0), ["antecedents"], order, k, "_place")
-    keyed = best.withColumn("_anchor", F.element_at("antecedents", 1))
-    hits = items.join(keyed, "_anchor").filter(F.size(F.array_except("antecedents", "cart")) == 0)
-    return top_per_group(hits, ["cart_id"], order, k).select(
+    hits = contained_sets(carts, "cart_id", "items", rules.select("antecedents"))
+    return top_per_group(hits.join(best, F.col("contained") == F.col("antecedents")), ["cart_id"], order, k).select(
         "cart_id", "rank", "antecedents_str", "consequents_str", "confidence", "lift"
     )

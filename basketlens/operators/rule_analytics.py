@@ -3,8 +3,8 @@
 Input columns: ``antecedents``/``consequents`` (sorted arrays), their labels and
 lengths, and the metrics.  Whole-table statistics are single aggregates joined
 back as one-row broadcasts; ranks over all rules use the bucketed running totals
-of :mod:`basketlens.functions.ordering`; set comparisons (redundancy) enumerate
-each rule's own antecedent subsets instead of pairing rules.
+of :mod:`basketlens.functions.ordering`; set comparisons (redundancy) look up the
+stored rules within a larger one in a tree of item sets.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import similar_names
 from ..functions.ordering import running_total, top_n, top_per_group, value_ranks
 from ..functions.stats import describe_exprs, equal_width_bin, exact_quantiles
+from .contained_sets import contained_sets
 
 LABELS = ["antecedents_str", "consequents_str"]
 
@@ -207,23 +208,18 @@ def with_redundancy(rules: DataFrame) -> DataFrame:
     """Add is_redundant: another rule has the same consequent, a strictly larger
     antecedent that contains this one, and confidence at least as high.
 
-    Every rule emits each proper non-empty subset of its antecedent with its own
-    confidence; the best confidence per (subset, consequent) is joined to the rules.
-    Work grows with 2^|antecedent| per rule, never with pairs of rules.
+    A rule's consequent joins its antecedent as one more item, so that a larger rule finds exactly the stored rules within it
+    that have its consequent.
     """
-    big = rules.filter(F.size("antecedents") >= 2).select("antecedents", "consequents", "confidence")
-    subsets = big.select(
-        "consequents", "confidence", "antecedents",
-        F.explode(F.expr("sequence(1, shiftleft(1, size(antecedents)) - 2)")).alias("_mask"),
-    ).select(
-        F.expr("filter(antecedents, (x, i) -> shiftright(_mask, i) & 1 = 1)").alias("antecedents"),
-        "consequents", "confidence",
-    )
-    best = subsets.groupBy("antecedents", "consequents").agg(F.max("confidence").alias("_best"))
-    joined = rules.join(best, ["antecedents", "consequents"], "left")
+    whole = F.concat("antecedents", F.array(F.concat(F.lit("\u0000"), F.to_json("consequents"))))
+    keyed = rules.filter(F.size("antecedents") > 0).select(whole.alias("whole"), "confidence")
+    best = keyed.groupBy("whole").agg(F.max("confidence").alias("_best"))
+    within = contained_sets(best, "whole", "whole", best.select("whole")).filter(F.col("whole") != F.col("contained"))
+    larger = within.join(best, "whole").groupBy("contained").agg(F.max("_best").alias("_best"))
+    joined = rules.withColumn("contained", whole).join(larger, "contained", "left")
     return joined.withColumn(
         "is_redundant", F.coalesce(F.col("_best") >= F.col("confidence"), F.lit(False))
-    ).drop("_best")
+    ).drop("_best", "contained")
 
 
 def redundant_rules(rules: DataFrame) -> DataFrame:
