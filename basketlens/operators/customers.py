@@ -4,20 +4,23 @@ Features come from one ``groupBy('user_id').agg`` over the priced fact.  The
 models see only per-user rows; the driver holds scalars, k centres and a
 features x features covariance matrix, never per-user data.
 
-K-means runs in MLlib, then a few Lloyd passes written as DataFrame expressions
-polish the result into an exact fixed point: every user is no farther from its
-own cluster's mean than from any other cluster's mean.  Clusters are numbered by
-descending mean ``total_orders``, so labels do not depend on the solver's order.
+K-means ends at an exact fixed point (:mod:`basketlens.operators.kmeans`).  Clusters are numbered by
+descending mean ``total_orders``, so labels do not depend on the solver's order.  The fitted model is a small table:
+stored, it labels new customers without a refit, and batches of them move its centres.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import unit_hash
 from ..functions.lineage import cut, release
+from .kmeans import Fit, sample_rows, settle, starting_centers, with_labels
 
 FEATURES = ["total_orders", "total_products", "avg_basket_size", "order_gap_std", "unique_products", "total_spent"]
 
@@ -58,67 +61,23 @@ def scaler_stats(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float
     return {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(cols)}
 
 
-def _sq_dist(cols: list[str], center: list[float]) -> Column:
-    return sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, center))
-
-
-def _assign(df: DataFrame, cols: list[str], centers: list[list[float]], out: str = "cluster") -> DataFrame:
-    """Nearest centre by squared Euclidean distance; ties to the lower index."""
-    best = F.lit(0)
-    best_d = _sq_dist(cols, centers[0])
-    for j in range(1, len(centers)):
-        d = _sq_dist(cols, centers[j])
-        best = F.when(d < best_d, F.lit(j)).otherwise(best)
-        best_d = F.least(best_d, d)
-    return df.withColumn(out, best.cast("int"))
-
-
-def _means(df: DataFrame, cols: list[str], label: str) -> dict[int, list[float]]:
-    rows = df.groupBy(label).agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    return {r[label]: [r[c] for c in cols] for r in rows}
+def _unscaled(width: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros(width), np.ones(width)
 
 
 def settle_centers(data: DataFrame, cols: list[str], centers: list[list[float]]) -> list[list[float]]:
-    """Repeat "assign to the nearest centre, recompute means" until no row changes its cluster.
+    """Move ``centers`` to a fixed point of k-means: no row changes its cluster any more.  Empty clusters disappear."""
+    return settle(data, cols, [Fit(np.array(centers, float), *_unscaled(len(cols)))])[0].centers.tolist()
 
-    Empty clusters disappear.  Only the centres pass through the driver, and nothing is written between passes.
-    """
-    while True:
-        assigned = _assign(data, cols, centers, "_raw")
-        means = _means(assigned, cols, "_raw")
-        moved = [means[i] for i in sorted(means)]
-        if len(moved) == len(centers) and _assign(assigned, cols, moved, "_new").filter("_new != _raw").isEmpty():
-            return centers
-        centers = moved
-
-
-def kmeans_fixed_point(
-    df: DataFrame, cols: list[str], k: int, seed: int = 42, max_iter: int = 100
-) -> tuple[DataFrame, list[list[float]]]:
-    """K-means labels ``_raw`` (0..m-1) at a fixed point, and the cluster means.
-
-    MLlib's k-means|| finds the solution, and :func:`settle_centers` carries it to the fixed point.  Fewer
-    distinct points than k give fewer clusters.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    spark = df.sparkSession
-    data = df.repartition(spark.sparkContext.defaultParallelism, "user_id").sortWithinPartitions("user_id")
-    data = cut(data)
-    k_eff = max(1, min(k, data.select(*cols).distinct().limit(k).count()))
-    if data.isEmpty():
+
+def kmeans_fixed_point(df: DataFrame, cols: list[str], k: int, seed: int = 42) -> tuple[DataFrame, list[list[float]]]:
+    """K-means labels ``_raw`` (0..m-1) at a fixed point, and the cluster means.  Fewer distinct points than k give fewer clusters."""
+    data = cut(df)
+    sample = sample_rows(data, cols)
+    if not len(sample):
         return data.withColumn("_raw", F.lit(0)), []
-    if k_eff >= 2:
-        vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(data)
-        model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vec)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
-    else:
-        centers = [list(map(float, data.agg(*[F.avg(c) for c in cols]).first()))]
-    labelled = cut(_assign(data, cols, settle_centers(data, cols, centers), "_raw"))
-    release(data)
-    final = _means(labelled, cols, "_raw")
-    return labelled, [final[i] for i in sorted(final)]
+    fit = settle(data, cols, [Fit(starting_centers(sample, k, seed), *_unscaled(len(cols)))])[0]
+    return with_labels(data, cols, fit, "_raw"), fit.centers.tolist()
 
 
 def number_by_total_orders(labelled: DataFrame, raw: str = "_raw", out: str = "cluster") -> DataFrame:
@@ -132,34 +91,92 @@ def number_by_total_orders(labelled: DataFrame, raw: str = "_raw", out: str = "c
     return labelled.withColumn(out, expr.cast("int")).drop(raw)
 
 
-def segment_customers(features: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataFrame, dict, list[list[float]]]:
-    """Standardise the six features and cluster users; returns the segment table
-    (unscaled features + cluster), the scaler and the cluster centres (scaled space)."""
-    cols = [c for c in FEATURES if c in features.columns]
+def fit_segments(features: DataFrame, cols: list[str], ks: list[int], seed: int = 42) -> list[Fit]:
+    """K-means over the standardised features for each k of ``ks``, all in the same passes over ``features``."""
     scaler = scaler_stats(features, cols)
-    z = standardize(features, cols)
-    zcols = [f"z_{c}" for c in cols]
-    labelled, centers = kmeans_fixed_point(z, zcols, k, seed)
-    seg = number_by_total_orders(labelled).select("user_id", *cols, "cluster")
-    return seg, scaler, centers
+    mean, std = (np.array([scaler[c][i] or 0.0 for c in cols]) for i in (0, 1))
+    blank = Fit(np.zeros((0, len(cols))), mean, std)
+    sample = blank.scaled(sample_rows(features, cols))
+    return settle(features, cols, [replace(blank, centers=starting_centers(sample, k, seed)) for k in ks]) if len(sample) else [blank] * len(ks)
+
+
+def segment_customers(features: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataFrame, Fit]:
+    """Cluster users by their standardised features; returns the segment table (features + cluster) and the fitted model.
+
+    The features are written once, and every pass reads them from there.  The model's centres are in order of cluster.
+    """
+    cols = [c for c in FEATURES if c in features.columns]
+    data = cut(features.select("user_id", *cols))
+    fit = fit_segments(data, cols, [k], seed)[0]
+    orders = cols.index("total_orders")
+    means = fit.centers[:, orders] * fit.std[orders] + fit.mean[orders]
+    order = np.argsort(-means, kind="stable")
+    fit = replace(fit, centers=fit.centers[order], sizes=tuple(np.array(fit.sizes, int)[order].tolist()))
+    return with_labels(data, cols, fit, "cluster"), fit
+
+
+MODEL = "cluster int, customers long, features array<string>, center array<double>, mean array<double>, std array<double>"
+
+
+def model_table(spark: SparkSession, fit: Fit, cols: list[str] = FEATURES) -> DataFrame:
+    """The model as a table with one row for each cluster, to be stored and read back by :func:`read_model`."""
+    rows = [(i, n, cols, center, fit.mean.tolist(), fit.std.tolist()) for i, (n, center) in enumerate(zip(fit.sizes, fit.centers.tolist()))]
+    return spark.createDataFrame(rows, MODEL)
 
 
-def wcss(labelled: DataFrame, cols: list[str], label: str = "_raw") -> float:
-    """Sum over rows of the squared distance to the mean of the row's cluster."""
-    means = labelled.groupBy(label).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-    joined = labelled.join(F.broadcast(means), label)
-    return float(joined.agg(F.sum(sum((F.col(c) - F.col(f"_m_{c}")) ** 2 for c in cols))).first()[0] or 0.0)
+def read_model(table: DataFrame) -> tuple[Fit, list[str]]:
+    """The fitted model of a stored table, and its features.  It has one row for each cluster."""
+    rows = table.orderBy("cluster").collect()
+    if not rows:
+        return Fit(np.zeros((0, len(FEATURES))), *_unscaled(len(FEATURES))), FEATURES
+    fit = Fit(np.array([r.center for r in rows]), np.array(rows[0].mean), np.array(rows[0].std), sizes=tuple(r.customers for r in rows))
+    return fit, list(rows[0].features)
+
+
+def label_customers(features: DataFrame, model: DataFrame) -> DataFrame:
+    """``features`` with the ``cluster`` of the stored ``model`` whose mean is nearest, without a refit."""
+    fit, cols = read_model(model)
+    return with_labels(features, cols, fit, "cluster")
+
+
+def move_centers(model: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored ``model`` after a batch of new customers: each centre moves to the mean of all customers that it has had.
+
+    Old customers are not read again, and keep the labels that they were given.  The scale stays as it is.
+    """
+    fit, cols = read_model(model)
+    new = with_labels(batch, cols, fit, "cluster").groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols])
+    centers, sizes = fit.centers.copy(), list(fit.sizes)
+    for r in new.filter("cluster IS NOT NULL").collect():
+        mean = fit.scaled(np.array([[r[c] for c in cols]], float))[0]
+        sizes[r.cluster] += r.n
+        centers[r.cluster] += (mean - centers[r.cluster]) * r.n / sizes[r.cluster]
+    return model_table(model.sparkSession, replace(fit, centers=centers, sizes=tuple(sizes)), cols)
+
+
+def segment_migration(fact: DataFrame, segments: DataFrame, model: DataFrame) -> DataFrame:
+    """Each customer's cluster before and after their latest order, both by the stored ``model``.
+
+    ``cluster_before`` labels the features of the lines without that order; it is NULL for customers of one order.
+    """
+    last = F.max(F.struct("order_number", "order_id")).over(Window.partitionBy("user_id"))["order_id"]
+    lines = fact.filter(F.col("user_id").isNotNull()).withColumn("latest_order_id", last)
+    latest = lines.groupBy("user_id").agg(F.first("latest_order_id").alias("latest_order_id"))
+    earlier = customer_features(lines.filter("order_id != latest_order_id"))
+    before = label_customers(earlier, model).select("user_id", F.col("cluster").alias("cluster_before"))
+    after = segments.select("user_id", F.col("cluster").alias("cluster_after"))
+    return after.join(latest, "user_id").join(before, "user_id", "left").select(
+        "user_id", "latest_order_id", "cluster_before", "cluster_after", (F.col("cluster_before") != F.col("cluster_after")).alias("moved")
+    )
 
 
 def elbow(features: DataFrame, ks=range(2, 11), seed: int = 42) -> DataFrame:
+    """``(k, wcss)``: the sum of squared distances to the cluster means for each k, from one set of passes for all."""
     cols = [c for c in FEATURES if c in features.columns]
-    z = cut(standardize(features, cols))
-    zcols = [f"z_{c}" for c in cols]
-    rows = []
-    for k in ks:
-        labelled, _ = kmeans_fixed_point(z, zcols, k, seed)
-        rows.append((int(k), wcss(labelled, zcols)))
-    return features.sparkSession.createDataFrame(rows, "k int, wcss double")
+    data = cut(features.select(*cols))
+    fits = fit_segments(data, cols, list(ks), seed)
+    release(data)
+    return features.sparkSession.createDataFrame([(int(k), fit.wcss) for k, fit in zip(ks, fits)], "k int, wcss double")
 
 
 def pca_model(z: DataFrame, zcols: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -234,38 +251,55 @@ def compare_clusterings(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def adjusted_rand_index(pairs: DataFrame) -> float:
-    """ARI from a contingency table ``(label_a, label_b, users)``; 1.0 for equal partitions."""
-    def c2(x):
-        return x * (x - 1) / 2.0
-
-    cells = pairs.agg(F.sum(F.col("users") * (F.col("users") - 1) / 2.0).alias("s"), F.sum("users").alias("n")).first()
-    a = pairs.groupBy("label_a").agg(F.sum("users").alias("u")).agg(F.sum(F.col("u") * (F.col("u") - 1) / 2.0)).first()[0]
-    b = pairs.groupBy("label_b").agg(F.sum("users").alias("u")).agg(F.sum(F.col("u") * (F.col("u") - 1) / 2.0)).first()[0]
-    n = cells["n"] or 0
-    s = cells["s"] or 0.0
-    total = c2(n)
-    if total == 0:
-        return 1.0
-    expected = (a or 0.0) * (b or 0.0) / total
-    max_index = ((a or 0.0) + (b or 0.0)) / 2.0
-    if max_index == expected:
-        return 1.0
-    return (s - expected) / (max_index - expected)
+    """ARI of two labellings from their contingency table ``(label_a, label_b, users)``; 1.0 for equal partitions."""
+    return _rand_index([(r.label_a, r.label_b, r.users) for r in pairs.collect()])
+
+
+def _rand_index(cells: list[tuple[int, int, int]]) -> float:
+
+    def pairs(sizes) -> float:
+        return sum(n * (n - 1) / 2.0 for n in sizes)
+
+    a, b = Counter(), Counter()
+    for label_a, label_b, n in cells:
+        a[label_a] += n
+        b[label_b] += n
+    total, same = pairs([a.total()]), pairs(n for *_, n in cells)
+    of_a, of_b = pairs(a.values()), pairs(b.values())
+    expected = of_a * of_b / total if total else 0.0
+    most = (of_a + of_b) / 2.0
+    return 1.0 if most == expected else (same - expected) / (most - expected)
 
 
 def cluster_stability(features: DataFrame, k: int = 4, n_iter: int = 10, sample_frac: float = 0.8, seed: int = 42) -> DataFrame:
     """Mean and population std of the ARI between refits on hash subsamples (seed + i)
-    and the full fit, on the sampled users."""
-    seg, _, _ = segment_customers(features, k, seed)
-    base = cut(seg.select("user_id", "cluster"))
-    scores = []
+    and the full fit, on the sampled users.  All refits share their passes over the features."""
+    spark, cols = features.sparkSession, [c for c in FEATURES if c in features.columns]
+    bits = sum((F.when(unit_hash("user_id", seed + i) < sample_frac, 1 << i).otherwise(0).cast("long") for i in range(n_iter)), F.lit(0).cast("long"))
+    data = cut(features.select("user_id", *cols, bits.alias("_in")))
+    base = fit_segments(data, cols, [k], seed)[0]
+
+    def sampled(i: int, c: str) -> Column:
+        return F.when(F.col("_in").bitwiseAND(F.lit(1 << i)) != 0, F.col(c))
+
+    stats = data.agg(*[f(sampled(i, c)).alias(f"{f.__name__}_{i}_{c}") for f in (F.avg, F.stddev_pop) for i in range(n_iter) for c in cols]).first()
+    sample, fits = sample_rows(data, cols), []
     for i in range(n_iter):
-        sub = features.filter(unit_hash("user_id", seed + i) < sample_frac)
-        refit, _, _ = segment_customers(sub, k, seed)
-        scores.append(adjusted_rand_index(compare_clusterings(base, refit)))
-    arr = np.array(scores) if scores else np.array([np.nan])
-    return features.sparkSession.createDataFrame(
-        [(int(n_iter), float(arr.mean()), float(arr.std()), float(sample_frac))],
+        mean, std = (np.array([stats[f"{f.__name__}_{i}_{c}"] or 0.0 for c in cols]) for f in (F.avg, F.stddev_pop))
+        blank = Fit(np.zeros((0, len(cols))), mean, std, i)
+        fits.append(replace(blank, centers=starting_centers(blank.scaled(sample), k, seed + i)) if len(sample) else blank)
+    labelled = with_labels(data, cols, base, "label_a")
+    for i, fit in enumerate(settle(data, cols, fits, "_in") if len(sample) else fits):
+        labelled = with_labels(labelled, cols, fit, f"_refit{i}")
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("fit"), sampled(i, f"_refit{i}").alias("label_b")) for i in range(n_iter)])).alias("pair")
+    counts = labelled.select("label_a", pairs).filter("pair.label_b IS NOT NULL").groupBy("pair.fit", "label_a", "pair.label_b")
+    tables: dict[int, list] = {i: [] for i in range(n_iter)}
+    for r in counts.agg(F.count(F.lit(1)).alias("users")).collect():
+        tables[r.fit].append((r.label_a, r.label_b, r.users))
+    scores = np.array([_rand_index(table) for table in tables.values()] or [np.nan])
+    release(data)
+    return spark.createDataFrame(
+        [(int(n_iter), float(scores.mean()), float(scores.std()), float(sample_frac))],
         "iterations int, mean_ari double, std_ari double, sample_frac double",
     )
 

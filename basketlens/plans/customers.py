@@ -1,11 +1,14 @@
-"""Enrichment, catalogue and customer-segment jobs over the raw tables."""
+"""Enrichment, catalogue and customer-segment jobs over the raw tables.
+
+With ``results_dir``, a job on segments reads the segment table that :func:`write_segments` stored there and fits nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.lineage import cut, release
+from ..functions.lineage import cut, new_folder, release
 from ..functions.ordering import global_rank, rank_within
 from ..operators import customers as C
 from ..operators import enrich as E
@@ -85,8 +88,7 @@ def features(t: Tables) -> DataFrame:
 
 def segments_of(fact_table: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Customer segments from a priced fact, such as the stored one."""
-    seg, _, _ = C.segment_customers(C.customer_features(fact_table), k, seed)
-    return seg
+    return C.segment_customers(C.customer_features(fact_table), k, seed)[0]
 
 
 def segments(t: Tables, k: int = 4, seed: int = 42) -> DataFrame:
@@ -99,32 +101,52 @@ def segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_segments(spark: SparkSession, base_dir: str, out_dir: str, k: int = 4):
-    """Segment customers, write the labelled table, and return it with the fitted
+    """Segment customers, write the labelled table and the fitted model, and return the table with the
     scaler (feature -> (mean, std)) and the cluster centres."""
-    seg, scaler, centers = C.segment_customers(features(Tables(spark, base_dir)), k)
+    seg, fit = C.segment_customers(features(Tables(spark, base_dir)), k)
     save_dataframe(seg, f"{out_dir}/customer_segments")
-    return seg, scaler, centers
+    save_dataframe(C.model_table(spark, fit), f"{out_dir}/segment_model")
+    return seg, {c: (m, s) for c, m, s in zip(C.FEATURES, fit.mean.tolist(), fit.std.tolist())}, fit.centers.tolist()
+
+
+def _segments(spark: SparkSession, base_dir: str, results_dir: str | None) -> DataFrame:
+    """The segment table stored under ``results_dir``, or a new one if no folder is given."""
+    return read_stored(spark, results_dir, "customer_segments") if results_dir else segments(Tables(spark, base_dir))
+
+
+def label_new_customers(spark: SparkSession, base_dir: str, results_dir: str) -> DataFrame:
+    """Customers that the stored segment table lacks, with their features and the cluster of the stored model."""
+    new = features(Tables(spark, base_dir)).join(read_stored(spark, results_dir, "customer_segments"), "user_id", "left_anti")
+    return C.label_customers(new, read_stored(spark, results_dir, "segment_model"))
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which customers changed segment with their latest order, by a segment model that is fitted and stored once."""
+    folder = new_folder(spark, "segments")
+    write_segments(spark, base_dir, folder)
+    stored = [read_stored(spark, folder, name) for name in ("customer_segments", "segment_model")]
+    return C.segment_migration(fact(Tables(spark, base_dir)), *stored)
 
 
-def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.cluster_sizes(segments(Tables(spark, base_dir)))
+def cluster_sizes(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return C.cluster_sizes(_segments(spark, base_dir, results_dir))
 
 
-def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.cluster_profile(segments(Tables(spark, base_dir)))
+def cluster_profile(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return C.cluster_profile(_segments(spark, base_dir, results_dir))
 
 
-def label_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+def label_segments(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return C.label_segments(segments(t), t.segment_strategies)
+    return C.label_segments(_segments(spark, base_dir, results_dir), t.segment_strategies)
 
 
-def promo_risk(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.promo_risk(segments(Tables(spark, base_dir)))
+def promo_risk(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return C.promo_risk(_segments(spark, base_dir, results_dir))
 
 
-def value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.value_scores(segments(Tables(spark, base_dir)))
+def value_scores(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return C.value_scores(_segments(spark, base_dir, results_dir))
 
 
 def buyer_type(spark: SparkSession, base_dir: str, threshold: int = 50) -> DataFrame:
@@ -135,14 +157,14 @@ def customer_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.customer_kpis(features(Tables(spark, base_dir)))
 
 
-def overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return C.overview_kpis(segments(t), rule_text.import_rules(t.rule_exports))
+    return C.overview_kpis(_segments(spark, base_dir, results_dir), rule_text.import_rules(t.rule_exports))
 
 
-def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def segment_report(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return C.segment_report(segments(t), t.segment_strategies)
+    return C.segment_report(_segments(spark, base_dir, results_dir), t.segment_strategies)
 
 
 def elbow_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,8 +183,7 @@ def cluster_on_pca(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     f = features(t).persist()
-    seg, _, _ = C.segment_customers(f)
-    return C.compare_clusterings(seg, C.cluster_on_pca(f))
+    return C.compare_clusterings(C.segment_customers(f)[0], C.cluster_on_pca(f))
 
 
 def cluster_stability(spark: SparkSession, base_dir: str, n_iter: int = 10) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs over stored rule exports: import, analytics, segment comparisons, scenarios."""
+"""Jobs over stored rule exports: import, analytics, segment comparisons, scenarios.
+
+With ``results_dir``, a job reads the rule table that :func:`write_rule_table` stored there and parses no exports.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,12 @@ from ..operators import scenarios as V
 from ..operators import segment_rules as G
 from ..sources import rule_text
 from ..sources.sinks import save_dataframe
-from ..sources.tables import Tables
+from ..sources.tables import Tables, read_stored
 
 
-def _rules(spark: SparkSession, base_dir: str) -> DataFrame:
+def _rules(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    if results_dir:
+        return read_stored(spark, results_dir, "rules")
     return rule_text.import_rules(Tables(spark, base_dir).rule_exports)
 
 
@@ -36,97 +41,97 @@ def import_segment_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return _segment_rules(spark, base_dir)
 
 
-def top_rules(spark: SparkSession, base_dir: str, preset: str = "revenue") -> DataFrame:
-    return RA.top_rules(_rules(spark, base_dir), preset)
+def top_rules(spark: SparkSession, base_dir: str, preset: str = "revenue", results_dir: str | None = None) -> DataFrame:
+    return RA.top_rules(_rules(spark, base_dir, results_dir), preset)
 
 
-def rules_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.rules_summary(_rules(spark, base_dir))
+def rules_summary(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.rules_summary(_rules(spark, base_dir, results_dir))
 
 
-def rule_metric_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.rule_metric_stats(_rules(spark, base_dir))
+def rule_metric_stats(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.rule_metric_stats(_rules(spark, base_dir, results_dir))
 
 
-def top_rule_sides(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.top_rule_sides(_rules(spark, base_dir))
+def top_rule_sides(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.top_rule_sides(_rules(spark, base_dir, results_dir))
 
 
-def item_participation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.item_participation(_rules(spark, base_dir))
+def item_participation(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.item_participation(_rules(spark, base_dir, results_dir))
 
 
-def high_impact_rules(spark: SparkSession, base_dir: str, min_confidence: float = 0.6, min_lift: float = 2.0) -> DataFrame:
-    return RA.high_impact(_rules(spark, base_dir), min_confidence, min_lift)
+def high_impact_rules(spark: SparkSession, base_dir: str, min_confidence: float = 0.6, min_lift: float = 2.0, results_dir: str | None = None) -> DataFrame:
+    return RA.high_impact(_rules(spark, base_dir, results_dir), min_confidence, min_lift)
 
 
-def high_impact_quantile(spark: SparkSession, base_dir: str, q: float = 0.90) -> DataFrame:
-    return RA.high_impact_quantile(_rules(spark, base_dir), q)
+def high_impact_quantile(spark: SparkSession, base_dir: str, q: float = 0.90, results_dir: str | None = None) -> DataFrame:
+    return RA.high_impact_quantile(_rules(spark, base_dir, results_dir), q)
 
 
-def rule_strength(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.rule_strength(_rules(spark, base_dir))
+def rule_strength(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.rule_strength(_rules(spark, base_dir, results_dir))
 
 
-def rule_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.rule_scores(_rules(spark, base_dir))
+def rule_scores(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.rule_scores(_rules(spark, base_dir, results_dir))
 
 
-def top_rules_per_antecedent(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.top_rules_per_antecedent(_rules(spark, base_dir))
+def top_rules_per_antecedent(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.top_rules_per_antecedent(_rules(spark, base_dir, results_dir))
 
 
-def quality_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.quality_index(_rules(spark, base_dir))
+def quality_index(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.quality_index(_rules(spark, base_dir, results_dir))
 
 
-def consensus_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.consensus_rank(_rules(spark, base_dir).persist())
+def consensus_rank(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.consensus_rank(_rules(spark, base_dir, results_dir).persist())
 
 
-def pareto_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.pareto_rules(_rules(spark, base_dir))
+def pareto_rules(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.pareto_rules(_rules(spark, base_dir, results_dir))
 
 
-def redundant_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.redundant_rules(_rules(spark, base_dir))
+def redundant_rules(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.redundant_rules(_rules(spark, base_dir, results_dir))
 
 
-def redundancy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def redundancy_counts(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     """Flagged and unflagged counts of the redundancy test."""
-    return RA.redundancy_counts(RA.with_redundancy(_rules(spark, base_dir)))
+    return RA.redundancy_counts(RA.with_redundancy(_rules(spark, base_dir, results_dir)))
 
 
-def rule_density(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.rule_density(_rules(spark, base_dir))
+def rule_density(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.rule_density(_rules(spark, base_dir, results_dir))
 
 
-def metric_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.metric_correlation(_rules(spark, base_dir))
+def metric_correlation(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.metric_correlation(_rules(spark, base_dir, results_dir))
 
 
-def confidence_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.confidence_sensitivity(_rules(spark, base_dir))
+def confidence_sensitivity(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.confidence_sensitivity(_rules(spark, base_dir, results_dir))
 
 
-def quality_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.quality_by_length(_rules(spark, base_dir))
+def quality_by_length(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.quality_by_length(_rules(spark, base_dir, results_dir))
 
 
-def quality_by_support_bin(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.quality_by_support_bin(_rules(spark, base_dir))
+def quality_by_support_bin(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.quality_by_support_bin(_rules(spark, base_dir, results_dir))
 
 
-def sweet_spot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.sweet_spot(_rules(spark, base_dir))
+def sweet_spot(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.sweet_spot(_rules(spark, base_dir, results_dir))
 
 
-def explain_rules(spark: SparkSession, base_dir: str, template: str = "default") -> DataFrame:
-    return RA.explain_rules(_rules(spark, base_dir), template)
+def explain_rules(spark: SparkSession, base_dir: str, template: str = "default", results_dir: str | None = None) -> DataFrame:
+    return RA.explain_rules(_rules(spark, base_dir, results_dir), template)
 
 
-def rule_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RA.rule_quality_report(_rules(spark, base_dir).persist())
+def rule_quality_report(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return RA.rule_quality_report(_rules(spark, base_dir, results_dir).persist())
 
 
 def segment_rule_stats(spark: SparkSession, base_dir: str) -> DataFrame:

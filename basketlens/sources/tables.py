@@ -21,6 +21,9 @@ from .schemas import REQUIRED, SCHEMAS
 WRITERS = {
     "order_products_full_with_price": "customers.write_enriched_fact",
     "customer_segments": "customers.write_segments",
+    "segment_model": "customers.write_segments",
+    "rules": "rule_reports.write_rule_table",
+    "basket_matrix": "mining.write_basket_matrix",
     "association_rules_fp_all": "mining.write_revenue_rules",
     "business_ready_rules": "mining.write_revenue_rules",
     "top_rules_per_item": "mining.write_revenue_rules",
