@@ -1,4 +1,8 @@
-"""Exploration jobs over the raw tables (see :mod:`basketlens.operators.explore`)."""
+"""Exploration jobs over the raw tables (see :mod:`basketlens.operators.explore`).
+
+With ``results_dir``, a job reads the fact and the orders that :func:`write_by_order` stored there, and does not shuffle them
+by order.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import explore as X
+from ..operators.enrich import distinct_orders
+from ..operators.line_checks import LINE_COLUMNS
+from ..sources.buckets import BUCKETS, read_bucketed, save_bucketed
 from ..sources.tables import Tables
+from .customers import fact
 
+#: The priced fact and the orders, stored in buckets of their order.
+FACT, ORDERS = "fact_by_order", "orders_by_order"
 PROFILED_TABLES = ("shop_orders", "order_lines", "products", "aisles", "departments")
 
 
+def write_by_order(spark: SparkSession, base_dir: str, out_dir: str, buckets: int = BUCKETS) -> None:
+    """Store the priced fact and the orders in equal buckets of ``order_id``, for all jobs that group or join by order."""
+    t = Tables(spark, base_dir)
+    save_bucketed(fact(t), f"{out_dir}/{FACT}", "order_id", buckets)
+    save_bucketed(distinct_orders(t.shop_orders), f"{out_dir}/{ORDERS}", "order_id", buckets)
+
+
+def _lines(spark: SparkSession, base_dir: str, results_dir: str | None) -> DataFrame:
+    return read_bucketed(spark, f"{results_dir}/{FACT}").select(*LINE_COLUMNS) if results_dir else Tables(spark, base_dir).order_lines
+
+
+def _orders(spark: SparkSession, base_dir: str, results_dir: str | None) -> DataFrame:
+    return read_bucketed(spark, f"{results_dir}/{ORDERS}") if results_dir else Tables(spark, base_dir).shop_orders
+
+
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts, non-null counts and numeric summaries of every column of the raw tables."""
     t = Tables(spark, base_dir)
@@ -19,16 +44,16 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def basket_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.basket_size_stats(Tables(spark, base_dir).order_lines)
+def basket_size_stats(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return X.basket_size_stats(_lines(spark, base_dir, results_dir))
 
 
-def basket_size_histogram(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
-    return X.basket_size_histogram(Tables(spark, base_dir).order_lines, bins)
+def basket_size_histogram(spark: SparkSession, base_dir: str, bins: int = 50, results_dir: str | None = None) -> DataFrame:
+    return X.basket_size_histogram(_lines(spark, base_dir, results_dir), bins)
 
 
-def approx_basket_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.basket_size_quantiles(Tables(spark, base_dir).order_lines)
+def approx_basket_quantiles(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return X.basket_size_quantiles(_lines(spark, base_dir, results_dir))
 
 
 def top_products(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
@@ -77,14 +102,12 @@ def order_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.order_departments(t.order_lines, t.products, t.departments)
 
 
-def customer_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return X.customer_value(t.order_lines, t.shop_orders)
+def customer_value(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return X.customer_value(_lines(spark, base_dir, results_dir), _orders(spark, base_dir, results_dir))
 
 
-def basket_variability(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return X.basket_variability(t.order_lines, t.shop_orders)
+def basket_variability(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return X.basket_variability(_lines(spark, base_dir, results_dir), _orders(spark, base_dir, results_dir))
 
 
 def first_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,9 +122,8 @@ def order_gap_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.order_gap_stats(Tables(spark, base_dir).shop_orders)
 
 
-def order_level_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return X.order_level_features(t.order_lines, t.shop_orders)
+def order_level_features(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
+    return X.order_level_features(_lines(spark, base_dir, results_dir), _orders(spark, base_dir, results_dir))
 
 
 def approx_unique_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +131,6 @@ def approx_unique_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.approx_unique_products(t.order_lines, t.shop_orders)
 
 
-def basket_time_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def basket_time_profile(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     """Orders and mean basket size per weekday and hour, for staffing and promotion timing."""
-    t = Tables(spark, base_dir)
-    return X.basket_time_profile(t.order_lines, t.shop_orders)
+    return X.basket_time_profile(_lines(spark, base_dir, results_dir), _orders(spark, base_dir, results_dir))
