@@ -9,8 +9,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.lineage import new_folder, stored_files
 from ..operators import explore as X
+from ..operators import file_profiles as P
 from ..operators.enrich import distinct_orders
 from ..operators.line_checks import LINE_COLUMNS
 from ..sources.buckets import BUCKETS, read_bucketed, save_bucketed
@@ -44,6 +47,29 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def update_profile(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Sum up the files of ``tables`` that the stored summaries lack, and return the profile over all files so far.
+
+    Files are known by their paths and must not change.  Old files are not read again.
+    """
+    path = f"{out_dir}/file_summaries"
+    for name, table in tables.items():
+        files = table.inputFiles()
+        if stored_files(spark, path):
+            done = {r.file for r in spark.read.parquet(path).filter(F.col("table_name") == name).select("file").distinct().collect()}
+            files = [f for f in files if f not in done]
+        if files:
+            save = P.summarise_files(spark.read.schema(table.schema).parquet(*files), name)
+            save.write.mode("append").parquet(path)
+    return P.merge_summaries(spark.read.parquet(path))
+
+
+def approx_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile of the raw tables from summaries of their files, which later runs in the same folder would extend."""
+    t = Tables(spark, base_dir)
+    return update_profile(spark, new_folder(spark, "profile"), {name: t.read(name) for name in PROFILED_TABLES})
+
+
 def basket_size_stats(spark: SparkSession, base_dir: str, results_dir: str | None = None) -> DataFrame:
     return X.basket_size_stats(_lines(spark, base_dir, results_dir))
 
