@@ -28,6 +28,11 @@ def _trimmed(x: Column) -> Column:
     return F.regexp_replace(x, r"(?U)^\s+|\s+$", "")
 
 
+def typed_items(text: Column) -> Column:
+    """The trimmed, non-empty pieces between the commas of a typed cart, in typed order."""
+    return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), ",", -1), _trimmed), lambda x: x != "")
+
+
 def cart_items(cart_requests: DataFrame) -> DataFrame:
     """One row per distinct cart: ``(cart_id, user_id, items)`` with the trimmed,
     non-empty comma-separated pieces of its text in typed order.  A re-sent cart
@@ -35,8 +40,7 @@ def cart_items(cart_requests: DataFrame) -> DataFrame:
     first = cart_requests.groupBy("cart_id").agg(
         F.min(F.struct("received_at", "cart_text", "user_id")).alias("_f")
     ).select("cart_id", "_f.user_id", "_f.cart_text")
-    pieces = F.transform(F.split(F.coalesce(F.col("cart_text"), F.lit("")), ",", -1), _trimmed)
-    return first.select("cart_id", "user_id", F.filter(pieces, lambda x: x != "").alias("items"))
+    return first.select("cart_id", "user_id", typed_items(F.col("cart_text")).alias("items"))
 
 
 def parse_carts(cart_requests: DataFrame) -> DataFrame:

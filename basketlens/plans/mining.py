@@ -296,10 +296,14 @@ def support_sweep(spark: SparkSession, base_dir: str, supports=SWEEP_SUPPORTS, m
 
 
 def compare_miners(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pattern growth on all training baskets against level-wise mining on a 5,000-basket sample."""
+    """Mining of all training baskets against level-wise mining of a 5,000-basket sample.
+
+    The first counts the sets that FP-Growth would find, but mines them level by level, so that no task holds the
+    whole tree of a very common product.
+    """
     t = Tables(spark, base_dir)
     rules, train, n = validated_rules(t)
-    fp_sets = I.fpgrowth(B.baskets_from_items(train), I.min_count_ceiling(0.003, n), n)
+    fp_sets = I.apriori(train, I.min_count_ceiling(0.003, n), n)
     sample = B.sample_baskets(train, 5000)
     sets, sample_rules, n_sample = _sample_rules(sample, 0.01, 0.2)
     rows = [

@@ -32,6 +32,13 @@ def recommend_cart_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     return cart_stream.read_answers(spark, f"{work}/out")
 
 
+def cart_demand_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many carts ask for each item in each hour, and which items the catalogue lacks, from the stream of cart requests."""
+    work = out_dir or _work_dir(spark, "demand-stream")
+    cart_stream.run_demand_stream(spark, base_dir, f"{work}/out", f"{work}/checkpoint")
+    return cart_stream.read_demand(spark, f"{work}/out", Tables(spark, base_dir).products)
+
+
 def customer_features_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the customer feature table by streaming the order lines of ``base_dir``."""
     t = Tables(spark, base_dir)

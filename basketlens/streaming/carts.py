@@ -1,19 +1,19 @@
-"""Answer cart requests arriving on a stream with the tiered recommender.
-
-Each micro-batch keeps the first received copy of every cart, drops carts
-answered by earlier batches, scores the rest against static rules and
-popularity, and writes two folders keyed by the batch id: the answers, and the
-cart ids it answered.  Both are overwritten whole when a batch is replayed after
-a restart, and a batch only looks at cart ids of earlier batches, so a replay
-gives the same rows: no cart is lost or answered twice.  The state (answered
-cart ids) lives in the output table, not in the streaming engine, so carts are
-answered however late they arrive.
+"""Cart requests arriving on a stream: the tiered recommender's answers, and live demand for items.
+
+A cart may be sent again, in the same micro-batch or much later.  The engine's keyed state remembers which carts have come, so a
+batch looks up its own carts only and never reads what earlier ones wrote, and a cart counts however late it arrives.  Each
+batch writes its results to a folder with the batch id, which a replay after a restart overwrites whole: no cart is lost or
+counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import recommend as K
 from ..sources.schemas import SCHEMAS
@@ -36,21 +36,42 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
 
+def first_copies(requests: DataFrame) -> DataFrame:
+    """Stream of ``(cart_id, requested_us, cart_text)``: each cart once, by its first received copy."""
+
+    def first(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        every = pd.concat(copies)
+        if not state.exists:
+            state.update((True,))
+            order = ["received_us", "cart_text"]
+            yield every.sort_values(order, na_position="first").head(1)[["cart_id", "requested_us", "cart_text"]]
+
+    sent = requests.select(
+        "cart_id", F.unix_micros("requested_at").alias("requested_us"), F.unix_micros("received_at").alias("received_us"), "cart_text"
+    )
+    return sent.groupBy("cart_id").applyInPandasWithState(
+        first, "cart_id long, requested_us long, cart_text string", "came boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def answer_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: DataFrame, popularity: DataFrame,
                  name_departments: DataFrame, top_k: int = 5) -> None:
-    """Score one micro-batch of cart requests (see the module docstring)."""
-    spark = batch.sparkSession
-    carts = K.cart_items(batch)
-    done = earlier_batches(spark, f"{out_dir}/answered", batch_id)
-    if done is not None:
-        carts = carts.join(done.select("cart_id"), "cart_id", "left_anti")
-    carts = carts.persist()
+    """Score one micro-batch of new carts."""
+    carts = batch.select("cart_id", K.typed_items(F.col("cart_text")).alias("items")).persist()
     recs = K.recommend_tiered(carts, rules, popularity, name_departments, top_k)
     recs.write.mode("overwrite").parquet(f"{out_dir}/answers/batch_id={batch_id}")
-    carts.select("cart_id").write.mode("overwrite").parquet(f"{out_dir}/answered/batch_id={batch_id}")
     carts.unpersist()
 
 
+def _run(stream: DataFrame, checkpoint: str, each, available_now: bool):
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def run_cart_stream(
     spark: SparkSession,
     source_folder: str,
@@ -66,14 +87,11 @@ def run_cart_stream(
     rules = rules.persist()
     popularity = popularity.persist()
     name_departments = name_departments.persist()
-    stream = read_stream(spark, source_folder, "cart_requests", files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: answer_batch(df, bid, out_dir, rules, popularity, name_departments)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    stream = first_copies(read_stream(spark, source_folder, "cart_requests", files_per_trigger))
+    query = _run(
+        stream, checkpoint, lambda df, bid: answer_batch(df, bid, out_dir, rules, popularity, name_departments), available_now
+    )
     if available_now:
-        query.awaitTermination()
         rules.unpersist()
         popularity.unpersist()
         name_departments.unpersist()
@@ -83,3 +101,25 @@ def run_cart_stream(
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the stream has written: ``(cart_id, rank, item, source)``."""
     return spark.read.parquet(f"{out_dir}/answers").select("cart_id", "rank", "item", "source")
+
+
+def count_demand(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """How many new carts of one micro-batch ask for each item, by the hour in which they were requested."""
+    hour = F.timestamp_seconds(F.floor(F.col("requested_us") / 3_600_000_000) * 3600)
+    items = batch.select(hour.alias("hour"), F.explode(F.array_distinct(F.transform(K.typed_items(F.col("cart_text")), F.lower))).alias("item"))
+    items.groupBy("hour", "item").agg(F.count(F.lit(1)).alias("carts")).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+
+def run_demand_stream(
+    spark: SparkSession, source_folder: str, out_dir: str, checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True
+):
+    """Keep the hourly demand table under ``out_dir`` current."""
+    stream = first_copies(read_stream(spark, source_folder, "cart_requests", files_per_trigger))
+    return _run(stream, checkpoint, lambda df, bid: count_demand(df, bid, out_dir), available_now)
+
+
+def read_demand(spark: SparkSession, out_dir: str, products: DataFrame) -> DataFrame:
+    """``(hour, item, carts, in_catalogue)`` over all batches so far; the catalogue knows an item by its trimmed name in any case."""
+    demand = spark.read.parquet(out_dir).groupBy("hour", "item").agg(F.sum("carts").alias("carts"))
+    names = products.select(F.lower(K._trimmed(F.col("product_name"))).alias("item")).distinct().withColumn("known", F.lit(True))
+    return demand.join(names, "item", "left").select("hour", "item", "carts", F.coalesce("known", F.lit(False)).alias("in_catalogue"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -89,3 +90,25 @@ def test_feature_table_keeps_no_old_rows(spark, scratch_dir):
     feature_stream.run_feature_stream(spark, source, out, os.path.join(scratch_dir, "ck"), orders, prices, files_per_trigger=1)
     assert feature_stream.stored_batches(spark, f"{out}/state") == [3, 4]
     assert [tuple(r) for r in feature_stream.read_features(spark, out).collect()] == [(7, 5, 10, 2.0, 0.0, 2, 0.5)]
+
+
+def test_demand_stream_counts_every_cart_once(spark, data_root):
+    """Copies of a cart arrive in the same and in later batches, across a restart."""
+    base = os.path.join(data_root, "odd")
+    t = Tables(spark, base)
+    work = tempfile.mkdtemp(prefix="demand-stream-")
+    source, staged = os.path.join(work, "source"), os.path.join(work, "staged")
+    os.makedirs(source)
+    again = t.cart_requests.limit(50).withColumn("received_at", F.expr("received_at + interval 9 days")).withColumn("cart_text", F.lit("late copy"))
+    requests = t.cart_requests.unionByName(again).withColumn("_seq", F.monotonically_increasing_id())
+    _arrive(requests, staged, "cart_requests", ["received_at", "cart_id", "_seq"], 4)
+    for i, f in enumerate(sorted(os.listdir(staged))):
+        os.rename(os.path.join(staged, f), os.path.join(source, f))
+        if i in (1, 3):
+            cart_stream.run_demand_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ck"), files_per_trigger=1)
+    carts = K.cart_items(t.cart_requests).withColumnRenamed("items", "items_").join(t.cart_requests.select("cart_id", "requested_at").distinct(), "cart_id").toPandas()
+    names = {r.product_name.strip().lower() for r in t.products.collect() if r.product_name}
+    want = Counter((r.requested_at.floor("h"), item) for r in carts.itertuples() for item in {i.lower() for i in r.items_})
+    got = cart_stream.read_demand(spark, os.path.join(work, "out"), t.products).toPandas()
+    assert len(got) == len(want) and not any("late copy" in item for item in got["item"])
+    assert all(want[r.hour, r.item] == r.carts and r.in_catalogue == (r.item in names) for r in got.itertuples())
