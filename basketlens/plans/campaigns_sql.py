@@ -43,3 +43,22 @@ ab AS (SELECT x.item AS antecedent, y.item AS consequent, count(*) AS n FROM s J
 SELECT antecedent, consequent, n AS steps, n / t AS support, n / n_a AS confidence, n * t / (n_a * n_b) AS lift
 FROM ab JOIN a USING (antecedent) JOIN b USING (consequent), t
 WHERE n * 1000 >= 2 * t AND n * 10 >= n_a AND n * t >= n_a * n_b"""
+
+CUSTOMER_RETENTION = f"""WITH {FACT},
+placed AS (SELECT DISTINCT * FROM shop_orders),
+kept AS (SELECT p.order_number, count(DISTINCT user_id) AS customers, count(DISTINCT CASE WHEN EXISTS
+    (SELECT 1 FROM placed l WHERE l.user_id = p.user_id AND l.order_number > p.order_number) THEN user_id END) AS returned,
+  avg(days_since_prior_order) AS avg_gap FROM placed p GROUP BY 1),
+held AS (SELECT order_number, count(*) AS lines, count(DISTINCT order_id) AS baskets, avg(reordered) AS reorder_rate,
+  sum(coalesce(price, 0)) AS revenue FROM fact WHERE order_number IS NOT NULL GROUP BY 1)
+SELECT order_number, customers, returned, returned / customers AS return_rate, avg_gap, lines / baskets AS avg_basket_size,
+  reorder_rate, revenue / baskets AS revenue_per_order FROM kept LEFT JOIN held USING (order_number)"""
+
+REPLENISHMENT_PLAN = """WITH dated AS (
+  SELECT order_id, user_id, sum(coalesce(days_since_prior_order, 0)) OVER (PARTITION BY user_id ORDER BY order_number, order_id) AS day
+  FROM (SELECT DISTINCT * FROM shop_orders)),
+bought AS (SELECT DISTINCT d.*, p.product_name FROM dated d JOIN order_lines USING (order_id) JOIN products p USING (product_id)
+  WHERE p.product_name IS NOT NULL),
+times AS (SELECT user_id, product_name, count(*) AS orders, (max(day) - min(day)) / (count(*) - 1) AS interval_days,
+  (SELECT max(day) FROM dated d WHERE d.user_id = b.user_id) - max(day) AS days_since FROM bought b GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT *, CASE WHEN interval_days > 0 THEN days_since / interval_days END AS due_ratio FROM times"""

@@ -26,6 +26,8 @@ from .oracle import check, duck
         (customers.quarantine_order_lines, campaigns_sql.QUARANTINE_ORDER_LINES),
         (customers.revenue_breakdown, campaigns_sql.REVENUE_BREAKDOWN),
         (campaigns.next_order_rules, campaigns_sql.NEXT_ORDER_RULES),
+        (campaigns.customer_retention, campaigns_sql.CUSTOMER_RETENTION),
+        (campaigns.replenishment_plan, campaigns_sql.REPLENISHMENT_PLAN),
     ],
 )
 def test_jobs_match_reference_sql(spark, data_root, folder, job, sql):
