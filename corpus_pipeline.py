@@ -25,19 +25,34 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Ambiguous ones stay, as short and mixed texts are often sound.  The classifiers learn from the documents' own
     labels; where nothing is labelled, nothing is dropped.
     """
-    model = language_id.learn_languages(docs)
+    model = language_id.learn_languages(docs) if "lang" in docs.columns else None
     if model is None:
         return docs
     return language_id.identify(docs, model).filter(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
+#: Letters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove navigation, notices and fragments line by line, and drop documents of low quality."""
-    judged = line_rules.judge_lines(docs).filter("kept")
-    changed = F.size("removed_lines") > 0
+    """Remove navigation, notices and fragments line by line, and drop documents of low quality.
+
+    A document that is too short by its blanks stays if it is long enough with each letter of an unspaced script as a word.
+    """
     row = F.col("row")
+    lost = F.aggregate("removed_lines", F.lit(0), lambda n, line: n + F.length(line["line"]))
+    repeats = 100 * F.col("n_repeat_words") > line_rules.MAX_REPEAT_PERCENT * F.col("n_words")
+    unspaced = F.when(
+        (F.col("n_words") < line_rules.MIN_WORDS) & ~repeats,
+        (F.col("n_words") + F.regexp_count(row["text"], F.lit(UNSPACED)) >= line_rules.MIN_WORDS)
+        & (lost <= line_rules.MAX_REMOVED_SHARE * F.length(row["text"])),
+    )
+    judged = line_rules.judge_lines(docs).filter(F.col("kept") | F.coalesce(unspaced, F.lit(False)))
+    changed = F.size("removed_lines") > 0
     row = row.withField("text", F.when(changed, F.col("clean_text")).otherwise(row["text"]))
-    row = row.withField("n_chars", F.when(changed, F.length("clean_text").cast("long")).otherwise(row["n_chars"]))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(changed, F.length("clean_text").cast("long")).otherwise(row["n_chars"]))
     return judged.select(row.alias("row")).select("row.*")
 
 
