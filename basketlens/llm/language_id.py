@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,13 +153,16 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                names, scores = predict(part.column(1).to_pylist())
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
+                # The text travels once, within its row.
+                bodies = pc.if_else(part.column(1), pc.struct_field(part.column(0), [place]), None)
+                names, scores = predict(bodies.to_pylist())
                 columns = [part.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(scores < CLEAR)]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score", "ambiguous"])
 
-    lettered = packed(docs, F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("body"))
+    place = docs.columns.index(text)
+    lettered = packed(docs, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     kind = lettered.select("row").schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
     return lettered.mapInArrow(run, kind)
 
