@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,15 +155,15 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
             for at in range(0, batch.num_rows, 250):
                 part = batch.slice(at, 250)
                 # The text travels once, within its row.
-                bodies = pc.if_else(part.column(1), pc.struct_field(part.column(0), [place]), None)
-                names, scores = predict(bodies.to_pylist())
+                bodies, lettered = part.column(0).field(place).to_pylist(), part.column(1).to_pylist()
+                names, scores = predict([body if has else None for body, has in zip(bodies, lettered)])
                 columns = [part.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(scores < CLEAR)]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "lang_pred", "score", "ambiguous"])
 
     place = docs.columns.index(text)
-    lettered = packed(docs, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    kind = lettered.select("row").schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
-    return lettered.mapInArrow(run, kind)
+    rows = packed(docs, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    kind = rows.select("row").schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    return rows.mapInArrow(run, kind)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,3 +49,13 @@ def test_copies_do_not_starve_their_language(spark, monkeypatch):
     rows += [("das wasser", "de")] * 30_000
     L.learn_languages(spark.createDataFrame(rows, "text string, lang string"), rows=200)
     assert 60 < seen.count("de") < 140 and 60 < seen.count("en") < 140
+
+
+def test_predictions_do_not_depend_on_batches(spark):
+    """Rows without text between the others, in one long batch and in many short ones."""
+    model = L.learn_languages(spark.createDataFrame(_rows(100, 1), "doc_id long, text string, lang string"))
+    rows = [(n, None if n % 7 == 0 else text, lang) for n, (_, text, lang) in enumerate(_rows(300, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    one, many = ({r.row: (r.lang_pred, round(r.score, 4)) for r in L.identify(d, model).collect()} for d in (docs.coalesce(1), docs.repartition(40)))
+    assert one == many and set(one) == set(docs.collect())
+    assert np.mean([label == r.lang for r, (label, _) in one.items() if r.text]) > 0.97
