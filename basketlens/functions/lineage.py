@@ -47,5 +47,10 @@ def release(df: DataFrame) -> None:
     plan = df._jdf.queryExecution().analyzed()
     written = plan.rdd().getCheckpointFile()
     if written.isDefined():
-        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(written.get())
-        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        delete_folder(df.sparkSession, written.get())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete the folder at ``path``, which the caller made in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
