@@ -3,7 +3,8 @@
 A line fails by one of three rules:
 
 - navigation: menus and link bars, told by their separators;
-- boilerplate: short notices that sites repeat (cookies, rights, log-in prompts);
+- boilerplate: short notices that sites repeat (cookies, rights, log-in prompts).  A sentence about such a matter,
+  as in a news report, is longer than a label and does not speak to its reader, and stays;
 - punctuation: headings and fragments without any sentence punctuation.  Lines that one sentence runs through
   are judged together, so text with hard line breaks stays whole.
 
@@ -27,6 +28,8 @@ MAX_REMOVED_SHARE = 0.5
 #: A notice or a heading is at most this long, in characters.
 NOTICE_CHARS = 200
 HEADING_CHARS = 60
+#: A notice without a word to its reader has at most this many words.
+LABEL_WORDS = 10
 
 #: Phrases of notices that sites repeat on their pages.
 BOILERPLATE = (
@@ -34,6 +37,8 @@ BOILERPLATE = (
     "javascript is disabled", "privacy policy", "terms of use", "terms of service", "sign up for our",
     "subscribe to our", "log in to", "click here to", "share on facebook", "share on twitter", "lorem ipsum",
 )
+#: Words by which a notice speaks to its reader or of its own site.
+ADDRESS = r"\b(we|us|our|you|your|click|this (site|website|page))\b"
 
 
 def _ends(line: Column) -> Column:
@@ -46,6 +51,7 @@ def failed_rule(line: Column, passage: Column) -> Column:
     separators = F.length(line) - F.length(F.translate(line, "|»›•", ""))
     navigation = (separators >= 3) & (F.length(line) < separators * 25)
     notice = (F.length(line) <= NOTICE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    notice = notice & (F.lower(line).rlike(ADDRESS) | (F.size(F.split(bare, r"\s+")) <= LABEL_WORDS))
     short = F.length(F.btrim(passage, F.lit(WHITE))) < HEADING_CHARS
     heading = ~_ends(passage) & (short | ~passage.rlike(r"[.!?…,;:。！？，]"))
     return (

@@ -30,6 +30,14 @@ def test_a_leak_takes_no_other_row_along(spark, scratch_dir):
     assert sorted(kept, key=str) == sorted([(None, clean), (2, other)], key=str)
 
 
+def test_a_common_word_is_no_leak(spark, scratch_dir):
+    """Of two short benchmark items one is a word that many texts use, and the other occurs once."""
+    items = [(1, "Paris"), (2, "boiling point of osmium")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, f"{_prose(i)} Paris") for i in range(4)] + [(9, "the boiling point of osmium is high"), (10, None)], SCHEMA)
+    assert sorted(r.doc_id for r in C.remove_benchmark_leaks(spark, docs, scratch_dir).collect()) == [0, 1, 2, 3, 10]
+
+
 def test_texts_without_blanks_stay(spark):
     """Chinese, Japanese and Thai prose has few blanks; a short text and a menu are still dropped."""
     kept = [
@@ -49,7 +57,10 @@ def test_tables_without_labels_pass_the_language_stage(spark):
 def test_all_stages_on_raw_documents(spark, data_root):
     """Every text that comes out was decoded again without loss, and belongs to one document of the input."""
     folder = os.path.join(data_root, "odd")
+    shared = spark.sparkContext.getCheckpointDir()
     tokens = C.run(spark, folder).collect()
+    left = [name for name in os.listdir(shared.removeprefix("file:")) if name.startswith("corpus-")]
+    assert len(left) == 1 and left[0].startswith("corpus-tokens")
     known = {r.doc_id for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id").collect()}
     assert 0 < len(tokens) < len(known) and len({r.doc_id for r in tokens}) == len(tokens)
     assert all(r.round_trip and r.n_tokens > 0 and r.doc_id in known for r in tokens)

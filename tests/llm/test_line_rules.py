@@ -57,3 +57,11 @@ def test_text_with_hard_line_breaks_stays_whole(spark):
     for i, text in enumerate(texts):
         assert found[i].clean_text == text and not found[i].removed_lines
         assert [l.line for l in found[i + 3].removed_lines] == ["Home", "Latest News", "About Us"]
+
+
+def test_prose_about_notices_stays(spark):
+    prose = "The court ruled on Monday that the company's privacy policy broke the law."
+    notices = ["Read our privacy policy.", "By staying on this site you accept that it uses cookies and stores them for a year.", "Terms of use."]
+    docs = spark.createDataFrame([(1, "\n".join([prose, *notices]))], "doc_id long, text string")
+    found = judge_lines(docs).first()
+    assert found.clean_text == prose and [l.line for l in found.removed_lines] == notices
