@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.lineage import ensure_checkpoint_dir
+from basketlens.functions.lineage import cut, delete_folder, ensure_checkpoint_dir, new_folder
 from basketlens.llm import byte_bpe, decontamination, language_id, line_rules, simhash
 from basketlens.llm.text import packed, read
 
@@ -56,9 +56,13 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judged.select(row.alias("row")).select("row.*")
 
 
+#: Share of the documents from which a short benchmark item is a common phrase.
+COMMON_SHARE = 0.001
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Each row as a struct ``row`` beside its own ``key``.  They are written together, so that no later read changes a key."""
-    path = f"{ensure_checkpoint_dir(docs.sparkSession)}/keyed-{uuid.uuid4().hex}"
+    path = new_folder(docs.sparkSession, "keyed")
     packed(docs).withColumn("key", F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -77,10 +81,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text contains a benchmark item."""
-    rows = _keyed(docs)
-    found = decontamination.contained_items(rows.select("key", "row.text"), read(spark, sf_dir, "benchmark"))
-    return rows.join(found.select("row.key").distinct(), "key", "left_anti").select("row.*")
+    """Drop the rows whose text contains a benchmark item.
+
+    An item of up to five words may be a common phrase.  It counts as a leak only where it is rare: in one text, or in
+    no more than COMMON_SHARE of the documents.
+    """
+    key = F.md5(F.col("text").cast("binary"))
+    found = decontamination.contained_items(docs.select(key.alias("key"), "text"), read(spark, sf_dir, "benchmark"))
+    found = cut(found.select("row.key", "item_id", "n_shingles"))
+    texts = found.filter("n_shingles = 1").groupBy("item_id", "n_shingles").agg(F.count_distinct("key").alias("texts"))
+    common = texts.filter(F.col("texts") > 1 + COMMON_SHARE * docs.count())
+    leaks = found.join(common, ["item_id", "n_shingles"], "left_anti").select("key").distinct()
+    return docs.join(leaks, key == leaks["key"], "left_anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -103,10 +115,22 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token ids of all documents that pass every stage."""
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Token ids of all documents that pass every stage.
+
+    Each stage has a folder of its own for its result and for all that it writes on the way.  The folder is deleted
+    once the next stage has written its result.
+    """
+    shared = ensure_checkpoint_dir(spark)
+    docs, last = read(spark, sf_dir, "documents"), None
+    try:
+        for name, stage in STAGES:
+            folder = f"{shared}/corpus-{name}-{uuid.uuid4().hex}"
+            spark.sparkContext.setCheckpointDir(folder)
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/result")
+            docs = spark.read.parquet(f"{folder}/result")
+            if last:
+                delete_folder(spark, last)
+            last = folder
+    finally:
+        spark.sparkContext.setCheckpointDir(os.path.dirname(shared))
     return docs
