@@ -30,7 +30,7 @@ from .text import read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Pre-tokens whose ids a task remembers; it starts anew beyond them.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> tuple[bytes, ...]:
@@ -116,46 +116,65 @@ def _encoder(tokens: tuple[bytes, ...]) -> ByteBpe:
     return ByteBpe(tokens)
 
 
-def _mapped(docs: DataFrame, column: str, out: str, kind: pa.DataType, make) -> DataFrame:
-    """``docs`` with column ``out``: what the function that ``make()`` returns gives for ``column``."""
+def _mapped(docs: DataFrame, *steps: tuple) -> DataFrame:
+    """``docs`` with a binary column for each of ``steps`` (column, out, make), in one pass through Python.
+
+    ``out`` is what the function that ``make()`` returns gives for ``column``, which may be an earlier step's ``out``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change = make()
+        made = [(column, out, make()) for column, out, make in steps]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                values = pa.array([change(v.as_py()) for v in part.column(column)], kind)
-                kept = [i for i, name in enumerate(part.schema.names) if name != out]
-                names = [part.schema.names[i] for i in kept]
-                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in kept], values], [*names, out])
-
-    schema = docs.drop(out).schema.add(out, "binary")
+                for column, out, change in made:
+                    values = pa.array([change(v.as_py()) for v in part.column(column)], pa.binary())
+                    kept = [name for name in part.schema.names if name != out]
+                    part = pa.RecordBatch.from_arrays([*map(part.column, kept), values], [*kept, out])
+                yield part
+
+    outs = [out for _, out, _ in steps]
+    schema = docs.drop(*outs).schema
+    for out in outs:
+        schema = schema.add(out, "binary")
     return docs.mapInArrow(run, schema)
 
 
+def _encoding(vocabulary: str, text: str, out: str) -> tuple:
+    tokens = read_ranks(vocabulary)
+    return text, out, lambda: _encoder(tokens).encode
+
+
+def _decoding(vocabulary: str, ids: str, out: str) -> tuple:
+    tokens = read_ranks(vocabulary)
+
+    def make():
+        return lambda packed: b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+    return ids, out, make
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "token_ids") -> DataFrame:
     """Add the packed token ids of ``text`` as ``out``, replacing a column of that name.
 
     ``vocabulary`` is the path of a rank file that the submitting program can read.
     """
-    tokens = read_ranks(vocabulary)
-    return _mapped(docs, text, out, pa.binary(), lambda: _encoder(tokens).encode)
+    return _mapped(docs, _encoding(vocabulary, text, out))
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for as ``out``; null ids stand for none."""
-    tokens = read_ranks(vocabulary)
+    return _mapped(docs, _decoding(vocabulary, ids, out))
 
-    def make():
-        return lambda packed: b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
-    return _mapped(docs, ids, out, pa.binary(), make)
+def round_trip(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids", out: str = "decoded") -> DataFrame:
+    """:func:`encode` and then :func:`decode` in the same Python workers, which takes half as many of them."""
+    return _mapped(docs, _encoding(vocabulary, text, ids), _decoding(vocabulary, ids, out))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Count and digest of each document's tokens, and the digest of the text decoded from them."""
-    encoded = encode(docs.select("doc_id", "text"), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
+    return round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -43,4 +43,5 @@ def test_odd_rows_round_trip(spark, path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")
     found = B.decode(B.encode(docs, path), path).collect()
     assert [bytes(r.decoded).decode() for r in found] == [r[1] or "" for r in rows]
+    assert B.round_trip(docs, path).collect() == found
     assert B.encode(docs.limit(0), path).count() == 0
