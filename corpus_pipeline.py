@@ -98,9 +98,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and check by decoding them again that nothing was lost."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), vocabulary)
     whole = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", whole.alias("round_trip")
     )
 
