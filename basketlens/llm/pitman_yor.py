@@ -21,8 +21,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,20 +50,47 @@ class WordIds(dict):
         return own
 
 
+_PACKER, _UNPACKER = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
 def pack(values: np.ndarray, width: int = 4) -> bytes:
-    """The lowest ``width`` bytes of whole numbers: all first bytes, then all second ones, which compresses well."""
-    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The lowest ``width`` bytes of whole numbers, compressed: all first bytes, then all second ones."""
+    return _PACKER.compress(np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+
+
+def packed_size(data: bytes, width: int = 4) -> int:
+    """How many numbers ``data`` holds."""
+    return zstandard.frame_content_size(data) // width
 
 
 def unpack(rows: list[dict], name: str, width: int = 4) -> np.ndarray:
     """The numbers packed in column ``name`` of all ``rows``, one row after another."""
-    parts = [np.frombuffer(r[name], np.uint8).reshape(width, -1).T for r in rows]
+    parts = [np.frombuffer(_UNPACKER.decompress(r[name]), np.uint8).reshape(width, -1).T for r in rows]
     out = np.zeros((sum(map(len, parts)), 8), np.uint8)
     if parts:
         np.concatenate(parts, out=out[:, :width])
     return out.view("<i8").ravel()
 
 
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Sorted ids of words, each as its distance from the one before."""
+    return pack(np.diff(ids, prepend=0), ID)
+
+
+def unpack_ids(rows: list[dict]) -> np.ndarray:
+    """The ids in column ``words`` of all ``rows``, one row after another."""
+    return np.concatenate([np.zeros(0, np.int64), *(np.cumsum(unpack([r], "words", ID)) for r in rows)])
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and the place of each value among them; fast where most values repeat."""
+    found, values = pd.factorize(values)
+    order = np.argsort(values)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return values[order], place[found]
+
+
 def _table(rows: list[dict], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
@@ -78,7 +107,7 @@ class Block:
     def __init__(self, docs: list[tuple], words: list[np.ndarray]):
         self.doc_ids, self.held_out = [d for d, _ in docs], [h for _, h in docs]
         self.lengths = np.array([len(w) for w in words], np.int64)
-        self.words, self.token = np.unique(np.concatenate(words), return_inverse=True)
+        self.words, self.token = distinct(np.concatenate(words))
         self.trains = np.repeat(~np.array(self.held_out, bool), self.lengths)
         seen = self.words.tobytes() + self.token.tobytes() + self.lengths.tobytes() + repr(self.doc_ids).encode()
         self.name = xxhash.xxh3_64_intdigest(seen) >> 1
@@ -89,23 +118,24 @@ class Block:
         counts = np.bincount(pair[self.trains], minlength=len(word))
         for shard, own in enumerate(map(slice, first[:-1], first[1:])):
             if own.start < own.stop:
-                start = np.flatnonzero(np.diff(word[own], prepend=-1))
-                words, sizes = word[own][start], np.diff(start, append=own.stop - own.start)
+                # Contexts are sent as places among the words, which come once each with the number of their pairs.
+                words, at = distinct(np.concatenate((word[own], context[own])))
+                n = own.stop - own.start
                 yield {
-                    "block": self.name, "shard": shard, "words": pack(self.words[words], ID), "sizes": pack(sizes),
-                    "contexts": pack(self.words[context[own]], ID), "counts": pack(counts[own]),
+                    "block": self.name, "shard": shard, "words": pack_ids(self.words[words]),
+                    "sizes": pack(np.bincount(at[:n], minlength=len(words))), "contexts": pack(at[n:]), "counts": pack(counts[own]),
                 }
 
     def word_requests(self, parts: int) -> Iterator[dict]:
         """The distinct words in each part of the word table, with their training counts."""
         counts = np.bincount(self.token[self.trains], minlength=len(self.words))
         for part, own in _parts(self.words, parts):
-            yield {"block": self.name, "at": part, "words": pack(self.words[own], ID), "counts": pack(counts[own])}
+            yield {"block": self.name, "at": part, "words": pack_ids(self.words[own]), "counts": pack(counts[own])}
 
     def tokens(self, _: int) -> Iterator[dict]:
         yield {
             "block": self.name, "doc_ids": self.doc_ids, "held_out": self.held_out, "lengths": self.lengths,
-            "words": pack(self.words, ID), "token": pack(self.token, 3),
+            "words": pack_ids(self.words), "token": pack(self.token, 3),
         }
 
 
@@ -197,9 +227,10 @@ def seat_pairs(
 
 def _merged(rows: list[dict]) -> tuple:
     """The distinct words of a shard, its distinct pairs (word, context, training count), and the pair of each request."""
-    words, sizes = unpack(rows, "words", ID), unpack(rows, "sizes")
-    ids, at = np.unique(np.concatenate((words, unpack(rows, "contexts", ID))), return_inverse=True)
-    pairs, pair = np.unique(np.repeat(at[: len(words)], sizes) << 32 | at[len(words) :], return_inverse=True)
+    ids, at = distinct(unpack_ids(rows))
+    first = np.cumsum([0, *(packed_size(r["words"], ID) for r in rows)])[:-1]
+    contexts = unpack(rows, "contexts") + np.repeat(first, [packed_size(r["contexts"]) for r in rows])
+    pairs, pair = np.unique(np.repeat(at, unpack(rows, "sizes")) << 32 | at[contexts], return_inverse=True)
     count = np.bincount(pair, unpack(rows, "counts"), len(pairs)).astype(np.int64)
     return ids, pairs >> 32, pairs & 0xFFFFFFFF, count, pair
 
@@ -226,7 +257,7 @@ def _neighbours(parts: int):
         ids, word, context, count, _ = _merged(rows)
         before, after = (np.bincount(x, count > 0, len(ids)).astype(np.int64) for x in (word, context))
         return _table([
-            {"shard": rows[0]["shard"], "part": part, "words": pack(ids[own], ID), "before": pack(before[own]), "after": pack(after[own])}
+            {"shard": rows[0]["shard"], "part": part, "words": pack_ids(ids[own]), "before": pack(before[own]), "after": pack(after[own])}
             for part, own in _parts(ids, parts)
         ], _schema(_NEIGHBOURS))
 
@@ -236,11 +267,11 @@ def _neighbours(parts: int):
 def _add_neighbours(table: pa.Table) -> pa.Table:
     """A part of the word table adds up what the shards told it, and answers each."""
     rows = table.to_pylist()
-    ids, at = np.unique(unpack(rows, "words", ID), return_inverse=True)
+    ids, at = distinct(unpack_ids(rows))
     before, after = (np.bincount(at, unpack(rows, c), len(ids)).astype(np.int64) for c in ("before", "after"))
     totals, first, out = [float(np.count_nonzero(before)), float(before.sum())], 0, []
     for r in rows:
-        own = at[first : first + len(r["words"]) // ID]
+        own = at[first : first + packed_size(r["words"], ID)]
         first += len(own)
         out.append({"shard": r["shard"], "part": r["part"], "before": pack(before[own]), "after": pack(after[own]), "totals": totals})
     return _table(out, _schema(_NEIGHBOURS))
@@ -256,12 +287,12 @@ def _seat_shard(parts: int):
         tables = seat_pairs(word, context, count, unpack(known, "before"), unpack(known, "after"), types, pairs, rows[0]["shard"])
         first, out = 0, []
         for r in rows:
-            own = pair[first : first + len(r["contexts"]) // ID]
+            own = pair[first : first + packed_size(r["contexts"])]
             first += len(own)
             out.append({"block": r["block"], "at": r["shard"], "counts": pack(count[own]), "tables": pack(tables[own])})
         as_word, as_context = (np.bincount(x, tables, len(ids)).astype(np.int64) for x in (word, context))
         for part, own in _parts(ids, parts):
-            out.append({"at": part, "words": pack(ids[own], ID), "tables": pack(as_word[own], 8), "after": pack(as_context[own], 8)})
+            out.append({"at": part, "words": pack_ids(ids[own]), "tables": pack(as_word[own], 8), "after": pack(as_context[own], 8)})
         return _table(out, _schema(_ANSWER))
 
     return run
@@ -272,8 +303,8 @@ def _seat_words(parts: int):
 
     def run(seated: pa.Table, asked: pa.Table) -> pa.Table:
         seated, asked = seated.to_pylist(), asked.to_pylist()
-        told = unpack(seated, "words", ID)
-        ids, at = np.unique(np.concatenate((told, unpack(asked, "words", ID))), return_inverse=True)
+        told = unpack_ids(seated)
+        ids, at = distinct(np.concatenate((told, unpack_ids(asked))))
         tables, after = (np.bincount(at[: len(told)], unpack(seated, c, 8), len(ids)).astype(np.int64) for c in ("tables", "after"))
         at = at[len(told) :]
         counts = np.bincount(at, unpack(asked, "counts"), len(ids)).astype(np.int64)
@@ -286,7 +317,7 @@ def _seat_words(parts: int):
         totals = [float(x) for x in (tables.sum() / SAMPLES, heads.sum() / SAMPLES, counts.sum(), np.count_nonzero(counts))]
         first, out = 0, []
         for r in asked:
-            own = at[first : first + len(r["words"]) // ID]
+            own = at[first : first + packed_size(r["words"], ID)]
             first += len(own)
             out.append({
                 "block": r["block"], "at": r["at"], "counts": pack(counts[own], 8), "totals": totals,
@@ -310,7 +341,7 @@ def _score(shards: int):
         customers, heads, n, v = np.sum([r["totals"] for r in by_word], axis=0)
         done = []
         for block in blocks.to_pylist():
-            words, token = unpack([block], "words", ID), unpack([block], "token", 3)
+            words, token = unpack_ids([block]), unpack([block], "token", 3)
             word, context, _, pair = pairs_of(words, token, shards)
             if len(seats) != len(word) or len(counts) != len(words):
                 raise ValueError("the documents changed between two reads")

@@ -30,6 +30,22 @@ def test_counts_and_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_shards_get_every_pair_with_its_count():
+    """What a shard merges from two blocks equals a plain count of the pairs in both."""
+    draw = np.random.default_rng(2)
+    texts = [np.append(draw.integers(1, 1 << 48, 60)[draw.integers(0, 60, 200)], 0) for _ in range(6)]
+    blocks = [P.Block([(i, i == 1) for i in part], [texts[i] for i in part]) for part in ((0, 1, 2), (3, 4, 5))]
+    plain = Counter()
+    for i, text in enumerate(texts):
+        for pair in zip(text.tolist(), [0, *text.tolist()]):
+            plain[pair] += i != 1
+    found = {}
+    for shard in range(3):
+        ids, word, context, count, _ = P._merged([r for b in blocks for r in b.pair_requests(3) if r["shard"] == shard])
+        found |= dict(zip(zip(ids[word].tolist(), ids[context].tolist()), count.tolist()))
+    assert found == plain
+
+
 def test_tables_stay_within_customers():
     draw = np.random.default_rng(1)
     count = draw.integers(0, 50, 500) * (draw.random(500) < 0.7) + 0
