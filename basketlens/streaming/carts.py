@@ -8,24 +8,21 @@ counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.lineage import cut, release
 from ..operators import recommend as K
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import conform
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<table>*.parquet`` of ``folder`` in arrival order."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream what ``folder`` holds as ``<table>*.parquet``, single files or folders of part files, in arrival order."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return conform(reader.parquet(folder), table)
+    return conform(reader.parquet(f"{folder}/{table}*.parquet"), table)
 
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -37,34 +34,28 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 def first_copies(requests: DataFrame) -> DataFrame:
-    """Stream of ``(cart_id, requested_us, cart_text)``: each cart once, by its first received copy."""
-
-    def first(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        every = pd.concat(copies)
-        if not state.exists:
-            state.update((True,))
-            order = ["received_us", "cart_text"]
-            yield every.sort_values(order, na_position="first").head(1)[["cart_id", "requested_us", "cart_text"]]
+    """Stream of ``(cart_id, requested_us, cart_text)``: each cart once, by its first received copy.
 
-    sent = requests.select(
-        "cart_id", F.unix_micros("requested_at").alias("requested_us"), F.unix_micros("received_at").alias("received_us"), "cart_text"
-    )
-    return sent.groupBy("cart_id").applyInPandasWithState(
-        first, "cart_id long, requested_us long, cart_text string", "came boolean", "append", GroupStateTimeout.NoTimeout
+    The batch time is the same in a replay.  A cart is new if all its copies so far came with one batch.
+    """
+    first = F.min(F.struct(F.unix_micros("received_at"), "cart_text", F.unix_micros("requested_at").alias("requested_us")))
+    carts = requests.withColumn("batch_time", F.current_timestamp()).groupBy("cart_id").agg(
+        first.alias("first"), F.min("batch_time").alias("came"), F.max("batch_time").alias("latest")
     )
+    return carts.filter("came = latest").select("cart_id", "first.requested_us", "first.cart_text")
 
 
 def answer_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: DataFrame, popularity: DataFrame,
                  name_departments: DataFrame, top_k: int = 5) -> None:
     """Score one micro-batch of new carts."""
-    carts = batch.select("cart_id", K.typed_items(F.col("cart_text")).alias("items")).persist()
+    carts = cut(batch.select("cart_id", K.typed_items(F.col("cart_text")).alias("items")))
     recs = K.recommend_tiered(carts, rules, popularity, name_departments, top_k)
     recs.write.mode("overwrite").parquet(f"{out_dir}/answers/batch_id={batch_id}")
-    carts.unpersist()
+    release(carts)
 
 
 def _run(stream: DataFrame, checkpoint: str, each, available_now: bool):
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from basketlens.operators import recommend as K
 from basketlens.plans import customers as cjobs
 from basketlens.plans import recommend as rjobs
+from basketlens.plans import streams
+from basketlens.sources.schemas import SCHEMAS
 from basketlens.sources.tables import Tables
 from basketlens.streaming import carts as cart_stream
 from basketlens.streaming import features as feature_stream
@@ -112,3 +115,17 @@ def test_demand_stream_counts_every_cart_once(spark, data_root):
     got = cart_stream.read_demand(spark, os.path.join(work, "out"), t.products).toPandas()
     assert len(got) == len(want) and not any("late copy" in item for item in got["item"])
     assert all(want[r.hour, r.item] == r.carts and r.in_catalogue == (r.item in names) for r in got.itertuples())
+
+
+def _as_folder(spark, folder, name, rows, schema):
+    """Store a table as a folder of two part files, as Spark writes it."""
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_demand_stream_reads_a_table_of_several_files(spark, scratch_dir):
+    sent = datetime(2024, 5, 1, 10, 20)
+    carts = [(i, 7, sent, sent, "Milk, Figs") for i in range(1, 5)]  # made-up carts
+    _as_folder(spark, scratch_dir, "cart_requests", carts, SCHEMAS["cart_requests"])
+    _as_folder(spark, scratch_dir, "products", [(1, "milk", 1, 1)], SCHEMAS["products"])
+    got = {(r["item"], r["carts"], r["in_catalogue"]) for r in streams.cart_demand_stream(spark, scratch_dir).collect()}
+    assert got == {("milk", 4, True), ("figs", 4, False)}
