@@ -9,12 +9,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.functions.lineage import ensure_checkpoint_dir
 from basketlens.operators.high_utility import high_utility_itemsets
 from basketlens.operators.next_orders import suggest_popular
 from basketlens.operators.segment_rules import compare_segment_rules
 from basketlens.plans import campaigns, campaigns_sql, customers, mining, stored_results
 from basketlens.sources.rule_text import RULE_EXPORT_METRICS
-from basketlens.sources.tables import MissingTableError, read_stored
+from basketlens.sources.tables import MissingTableError, Tables, read_stored
 
 from .oracle import check, duck
 
@@ -155,3 +156,16 @@ def test_refresh_replaces_tables_and_missing_ones_name_their_job(spark, data_roo
     first = sorted(map(tuple, stored_results.refresh_tables(spark, base, scratch_dir).collect()))
     assert [r[0] for r in first] == sorted(stored_results.SUBJECTS)
     assert sorted(map(tuple, stored_results.refresh_tables(spark, base, scratch_dir).collect())) == first
+
+
+def test_next_order_rules_store_little(spark, data_root):
+    """What the job stores on its way stays below 20 bytes for each order line."""
+    base = os.path.join(data_root, "sf0.01")
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    assert campaigns.next_order_rules(spark, base).count() > 0
+    assert stored() - before < 20 * Tables(spark, base).order_lines.count()
