@@ -129,3 +129,10 @@ def test_demand_stream_reads_a_table_of_several_files(spark, scratch_dir):
     _as_folder(spark, scratch_dir, "products", [(1, "milk", 1, 1)], SCHEMAS["products"])
     got = {(r["item"], r["carts"], r["in_catalogue"]) for r in streams.cart_demand_stream(spark, scratch_dir).collect()}
     assert got == {("milk", 4, True), ("figs", 4, False)}
+
+
+def test_feature_stream_reads_a_table_of_several_files(spark, scratch_dir):
+    _as_folder(spark, scratch_dir, "order_lines", [(1, 1, 1, 0), (1, 2, 2, 0), (2, 1, 1, 1)], SCHEMAS["order_lines"])
+    _as_folder(spark, scratch_dir, "shop_orders", [(1, 7, 1, 0, 0, None), (2, 7, 2, 0, 0, 3.0)], SCHEMAS["shop_orders"])
+    _as_folder(spark, scratch_dir, "shelf_prices", [(1, 0.5), (2, 1.0)], SCHEMAS["shelf_prices"])
+    assert [tuple(r) for r in streams.customer_features_stream(spark, scratch_dir).collect()] == [(7, 2, 3, 1.5, 0.0, 2, 2.0)]
