@@ -136,3 +136,21 @@ def test_feature_stream_reads_a_table_of_several_files(spark, scratch_dir):
     _as_folder(spark, scratch_dir, "shop_orders", [(1, 7, 1, 0, 0, None), (2, 7, 2, 0, 0, 3.0)], SCHEMAS["shop_orders"])
     _as_folder(spark, scratch_dir, "shelf_prices", [(1, 0.5), (2, 1.0)], SCHEMAS["shelf_prices"])
     assert [tuple(r) for r in streams.customer_features_stream(spark, scratch_dir).collect()] == [(7, 2, 3, 1.5, 0.0, 2, 2.0)]
+
+
+def test_cart_stream_reads_a_table_of_several_files(spark, scratch_dir):
+    sent = datetime(2024, 5, 1, 10, 20)
+    rows = {
+        "cart_requests": [(i, 7, sent, sent, "Milk") for i in range(1, 4)],  # made-up carts
+        "rule_exports": [("frozenset({'Milk'})", "frozenset({'Figs'})", 0.5, 0.5, 0.4, 0.8, 1.6, 0.1, 1.0, 0.5, 0.5, 2.0, 1.0)],
+        "order_lines": [(1, 1, 1, 0), (1, 2, 2, 0), (1, 3, 3, 0)],
+        "products": [(1, "Milk", 1, 1), (2, "Figs", 1, 1), (3, "Rice", 1, 1)],
+        "aisles": [(1, "all")],
+        "departments": [(1, "food")],
+    }
+    for name, table in rows.items():
+        _as_folder(spark, scratch_dir, name, table, SCHEMAS[name])
+    cols = ["cart_id", "rank", "item", "source"]
+    got, want = (sorted(map(tuple, job(spark, scratch_dir).select(*cols).collect()))
+                 for job in (streams.recommend_cart_stream, rjobs.recommend_tiered))
+    assert got == want and {r[0] for r in got} == {1, 2, 3}
