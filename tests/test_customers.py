@@ -119,3 +119,13 @@ def test_pca_matches_numpy(spark, data_root):
     for j in range(len(ratio)):
         col = v[:, np.argsort(-w)[j]]
         assert np.allclose(np.abs(col), np.abs(vecs[:, j]), atol=1e-6)
+
+
+@pytest.mark.parametrize(("job", "step"), [("pca_projection", "pca_projection")])
+def test_component_jobs_read_stored_features(spark, data_root, monkeypatch, job, step):
+    """The features are computed once, so no later pass reads the order lines again."""
+    given, real = [], getattr(jobs.C, step)
+    monkeypatch.setattr(jobs.C, step, lambda features, *more: given.append(features) or real(features, *more))
+    getattr(jobs, job)(spark, os.path.join(data_root, "sf0.001"))
+    files = given[0].inputFiles()
+    assert files and not any("order_lines" in f for f in files)
