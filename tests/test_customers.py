@@ -121,7 +121,7 @@ def test_pca_matches_numpy(spark, data_root):
         assert np.allclose(np.abs(col), np.abs(vecs[:, j]), atol=1e-6)
 
 
-@pytest.mark.parametrize(("job", "step"), [("pca_projection", "pca_projection"), ("cluster_on_pca", "cluster_on_pca")])
+@pytest.mark.parametrize(("job", "step"), [("pca_projection", "pca_projection"), ("cluster_on_pca", "cluster_on_pca"), ("compare_clusterings", "cluster_on_pca")])
 def test_component_jobs_read_stored_features(spark, data_root, monkeypatch, job, step):
     """The features are computed once, so no later pass reads the order lines again."""
     given, real = [], getattr(jobs.C, step)
