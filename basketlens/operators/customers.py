@@ -20,28 +20,47 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import unit_hash
 from ..functions.lineage import cut, release
+from ..functions.partitions import dealt
 from .kmeans import Fit, sample_rows, settle, starting_centers, with_labels
 
 FEATURES = ["total_orders", "total_products", "avg_basket_size", "order_gap_std", "unique_products", "total_spent"]
 
 
-def customer_features(fact: DataFrame, use_price: bool = True) -> DataFrame:
+def customer_features(fact: DataFrame, use_price: bool = True, rows: int | None = None) -> DataFrame:
     """Per user over the line fact: distinct orders, lines, lines per order, sample std of
-    days_since_prior_order over lines (0 when undefined), distinct products and spend."""
-    aggs = [
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_products"),
-        F.coalesce(F.stddev_samp("days_since_prior_order"), F.lit(0.0)).alias("order_gap_std"),
-        F.count_distinct("product_id").alias("unique_products"),
-    ]
+    days_since_prior_order over lines (0 when undefined), distinct products and spend.
+
+    One line of each order is marked, so that lines can be added up by product and no second pass has to count the orders.
+    With ``rows``, the number of lines, they are dealt by user in partitions of bounded size and shuffled no more after that.
+    Without it they should come by user already, as from a table stored in buckets.
+    """
+    days = F.col("days_since_prior_order")
+    sums = {
+        "total_orders": F.when((F.col("_place") == 1) & F.col("order_id").isNotNull(), 1), "total_products": F.lit(1),
+        "_n": F.when(days.isNotNull(), 1), "_sum": days, "_squares": days * days,
+    }
     if use_price:
         # Money in exact cents.
-        aggs.append(F.sum(F.coalesce(F.col("price"), F.lit(0.0)).cast("decimal(18,2)")).cast("double").alias("total_spent"))
-    per_user = fact.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(*aggs)
+        sums["total_spent"] = F.coalesce(F.col("price"), F.lit(0.0)).cast("decimal(18,2)")
+    place = F.row_number().over(Window.partitionBy(*([] if rows else ["user_id"]), "order_id").orderBy("order_id"))
+    lines = fact.filter(F.col("user_id").isNotNull()).withColumn("_place", place)
+    if rows:
+        lines = dealt(lines, "user_id", rows)
+    per_product = lines.groupBy("user_id", "product_id").agg(
+        *[F.sum(c).alias(name) for name, c in sums.items()], F.min(days).alias("_least"), F.max(days).alias("_most")
+    )
+    per_user = per_product.groupBy("user_id").agg(
+        *[F.sum(name).alias(name) for name in sums], F.min("_least").alias("_least"), F.max("_most").alias("_most"),
+        F.count("product_id").alias("unique_products"),
+    )
+    n = F.col("_n")
+    spread = F.greatest(F.col("_squares") - F.col("_sum") * F.col("_sum") / n, F.lit(0.0)) / (n - 1)
     cols = ["user_id", "total_orders", "total_products",
-            (F.col("total_products") / F.col("total_orders")).alias("avg_basket_size"), "order_gap_std", "unique_products"]
+            (F.col("total_products") / F.col("total_orders")).alias("avg_basket_size"),
+            F.when((n > 1) & (F.col("_least") < F.col("_most")), F.sqrt(spread)).otherwise(F.lit(0.0)).alias("order_gap_std"),
+            "unique_products"]
     if use_price:
-        cols.append("total_spent")
+        cols.append(F.col("total_spent").cast("double").alias("total_spent"))
     return per_user.select(*cols)
 
 
@@ -158,6 +177,7 @@ def segment_migration(fact: DataFrame, segments: DataFrame, model: DataFrame) ->
     """Each customer's cluster before and after their latest order, both by the stored ``model``.
 
     ``cluster_before`` labels the features of the lines without that order; it is NULL for customers of one order.
+    Every step over ``fact`` groups it by user, so none shuffles lines that are stored in buckets of users.
     """
     last = F.max(F.struct("order_number", "order_id")).over(Window.partitionBy("user_id"))["order_id"]
     lines = fact.filter(F.col("user_id").isNotNull()).withColumn("latest_order_id", last)
