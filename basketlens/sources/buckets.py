@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,7 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     layout = spark.read.parquet(f"{path}_layout").first()
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
     spark.sql(f"DROP TABLE IF EXISTS {_name(path)}")
-    place = path if "://" in path else os.path.abspath(path)
+    place = path if re.match(r"[a-zA-Z][\w+.-]*:/", path) else os.path.abspath(path)
     spark.sql(
         f"CREATE TABLE {_name(path)} ({columns}) USING parquet CLUSTERED BY (`{layout.key}`) SORTED BY (`{layout.key}`) "
         f"INTO {layout.buckets} BUCKETS LOCATION '{place}'"

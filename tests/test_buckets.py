@@ -36,6 +36,12 @@ def test_same_rows_without_a_shuffle_by_order(spark, data_root, stored, monkeypa
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_folder_named_with_its_file_system(spark, scratch_dir):
+    path = f"file:{scratch_dir}/named"
+    save_bucketed(spark.range(10).selectExpr("id AS k"), path, "k", 2)
+    assert read_bucketed(spark, path).count() == 10
+
+
 def test_another_layout_replaces_the_first(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     for n, buckets in ((10, 2), (30, 3)):
