@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.lineage import ensure_checkpoint_dir
 from basketlens.operators.high_utility import high_utility_itemsets
-from basketlens.operators.next_orders import suggest_popular
+from basketlens.operators.next_orders import similar_items, suggest, suggest_popular
 from basketlens.operators.segment_rules import compare_segment_rules
 from basketlens.plans import campaigns, campaigns_sql, customers, mining, stored_results
 from basketlens.sources.rule_text import RULE_EXPORT_METRICS
@@ -112,6 +112,17 @@ def test_popular_names_go_on_beyond_the_first_block(spark):
     assert got == {1: ["jam 599", "jam 600"], 2: ["tea 0001", "tea 0002", "tea 0003"]}
 
 
+def test_suggestions_look_up_similar_names_once(spark):
+    """Names are compared before they meet the carts, and each cart is answered from one row."""
+    names = spark.createDataFrame([(1, "Tea"), (2, "green tea"), (3, "Jam"), (4, "Milk"), (5, "Rice")], "item long, name string")
+    alike = {r["item"]: set(r.similar) for r in similar_items(names, names.filter("item < 4")).collect()}
+    assert alike == {1: {1, 2}, 2: {1, 2}, 3: {3}}
+    rules = spark.createDataFrame([(1, 1, 2), (2, 4, 3), (3, 1, 3), (4, 1, 5), (5, 4, 5)], "place int, antecedent long, consequent long")
+    carts = spark.createDataFrame([(7, [1, 4], [1, 4]), (8, [1], [1, 3])], "user_id long, items array<long>, known array<long>")
+    got = {r.user_id: (r.names, r.places) for r in suggest(carts, rules, names, 2).collect()}
+    assert got == {7: ([3, 5], [2, 4]), 8: ([5], [4])}
+
+
 def test_high_utility_sets_match_brute_force(spark):
     baskets = [set("abc"), set("ab"), set("bcd"), set("ae"), set("abcde"), set("f"), set("cf"), set("bd")]
     prices = {"a": 1.0, "b": 2.5, "c": 0.0, "d": 4.0, "e": 30.0}
