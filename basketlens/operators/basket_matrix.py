@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import running_total
+from ..functions.partitions import dealt
 
 #: Baskets in a block, on average.
 BLOCK = 16_384
 #: Pairs that a task holds at once.
 PAIRS = 4_000_000
+#: Blocks that a task multiplies.  It adds up their counts, so its memory grows with them.
+BLOCKS = 16
 
 
 def vocabulary(items: DataFrame) -> DataFrame:
@@ -33,9 +36,10 @@ def one_hot(items: DataFrame, words: DataFrame, block: int = BLOCK) -> DataFrame
 
     The two arrays hold the places of a block's ones, in order of basket and column.  Repeated lines give a single one.
     """
-    blocks = max(1, -(-items.agg(F.approx_count_distinct("order_id")).first()[0] // block))
+    baskets, rows = items.agg(F.approx_count_distinct("order_id"), F.count(F.lit(1))).first()
+    blocks = max(1, -(-baskets // block))
     ones = items.join(words, "item").select(F.pmod(F.xxhash64("order_id"), F.lit(blocks)).alias("block"), "order_id", "column")
-    gathered = ones.groupBy("block").agg(F.array_sort(F.collect_set(F.struct("order_id", "column"))).alias("ones"))
+    gathered = dealt(ones, "block", rows).groupBy("block").agg(F.array_sort(F.collect_set(F.struct("order_id", "column"))).alias("ones"))
     return gathered.select("block", F.col("ones.order_id").alias("order_ids"), F.col("ones.column").alias("columns"))
 
 
@@ -54,6 +58,11 @@ def _products(order_ids: np.ndarray, columns: np.ndarray, pairs: int) -> Iterato
         start = end
 
 
+def spread(matrix: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+    """The matrix with about ``blocks`` blocks in each partition, however large the files are that it was read from."""
+    return matrix.select("order_ids", "columns").repartition(max(1, -(-matrix.count() // blocks)))
+
+
 def pair_counts(matrix: DataFrame, words: DataFrame, pairs: int = PAIRS) -> DataFrame:
     """``(item_a, item_b, baskets)`` for every two items, item_a <= item_b, that some basket holds together.
 
@@ -66,7 +75,7 @@ def pair_counts(matrix: DataFrame, words: DataFrame, pairs: int = PAIRS) -> Data
                 for found in _products(orders.values.to_numpy(), columns.values.to_numpy(), pairs):
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["a", "b", "baskets"])
 
-    products = matrix.select("order_ids", "columns").mapInArrow(multiply, "a long, b long, baskets long")
+    products = spread(matrix).mapInArrow(multiply, "a long, b long, baskets long")
     counts = products.groupBy("a", "b").agg(F.sum("baskets").alias("baskets"))
     first, second = (words.select(F.col("column").alias(key), F.col("item").alias(f"item_{key}")) for key in "ab")
     return counts.join(first, "a").join(second, "b").select("item_a", "item_b", "baskets")

@@ -40,6 +40,14 @@ def test_small_blocks_and_slices_count_the_same(spark):
     assert X.pair_counts(X.one_hot(items.limit(0), words), words).count() == 0
 
 
+def test_tasks_take_few_blocks(spark):
+    """The blocks of one large file are multiplied by several tasks."""
+    items = spark.range(400).selectExpr("id AS order_id", "concat('item ', id % 9) AS item")
+    matrix = X.one_hot(items, X.vocabulary(items), block=5).coalesce(1)
+    tasks = X.spread(matrix, 8).rdd.glom().map(len).collect()
+    assert sum(tasks) == matrix.count() > 40 and max(tasks) <= 9
+
+
 def test_counts_equal_the_miners(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     sets, _ = mining.mined_sets(mining._top_baskets(mining.Tables(spark, base), None), 0.01, max_len=2)
