@@ -2,7 +2,8 @@
 
 Carts stay one row each, with their items as an array in typed order, so the
 skip tests (in the cart, already chosen, or similar to a cart item) are array
-expressions on the cart's own row.  Rules join on exact item text; popularity
+expressions on the cart's own row.  Each item looks up the best rules of its text,
+and only carts that skip all of those meet the item's other rules.  Popularity
 padding uses a short ranked list held as an array literal (top ``pad_depth``
 names), and only carts whose skips exhaust that list take a second, exact pass
 over the full ranked list, block by block.
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import similar_names
-from ..functions.lineage import cut
-from ..functions.ordering import rank_within, top_per_group
+from ..functions.lineage import cut, store
+from ..functions.ordering import global_rank, rank_within, top_per_group
 from .contained_sets import contained_sets
 
 PAD_DEPTH = 64
+#: Best rules of an item that a cart tries at first.
+RULE_DEPTH = 64
 NO_DEPARTMENT = "\u0000"
 BLOCK = 4096
 
@@ -82,8 +85,6 @@ def business_pairs(rules: DataFrame, min_confidence: float | None = 0.1, min_lif
 
 def ranked_names(popularity: DataFrame) -> DataFrame:
     """``(name, popularity, prank)``: names by popularity descending, then name."""
-    from ..functions.ordering import global_rank
-
     return global_rank(popularity.select(F.col("product_name").alias("name"), "popularity"),
                        [("popularity", False), ("name", True)], "prank")
 
@@ -91,13 +92,45 @@ def ranked_names(popularity: DataFrame) -> DataFrame:
 def _append(state: DataFrame, picked: Column, source: str | Column, k: int) -> DataFrame:
     """Append ``picked`` names (array) with their source, up to k in total.
 
-    The result is written to the checkpoint folder: each padding step refers to
-    the previous step's arrays several times, and a cut keeps plans small."""
+    The result is stored: each padding step refers to the previous step's arrays several times."""
     src = F.lit(source) if isinstance(source, str) else source
     tagged = F.transform(picked, lambda x: F.struct(x.alias("item"), src.alias("source")))
     out = F.slice(F.concat(F.col("recs"), tagged), 1, k)
     step = state.withColumn("_picked_tmp", out).drop("recs", "chosen").withColumnRenamed("_picked_tmp", "recs")
-    return cut(step.withColumn("chosen", F.transform("recs", lambda r: r["item"])))
+    return store(step).withColumn("chosen", F.col("recs.item"))
+
+
+def placed_rules(pairs: DataFrame) -> DataFrame:
+    """``(antecedent, consequent, place)``: business pairs with their place by expected revenue, lift, confidence and consequent."""
+    best = [("expected_revenue", False), ("lift", False), ("confidence", False), ("consequent", True)]
+    return store(global_rank(pairs, best, "place").select("antecedent", "consequent", "place"))
+
+
+def suggested(carts: DataFrame, wanted: DataFrame, rules: DataFrame, k: int, depth: int = RULE_DEPTH) -> DataFrame:
+    """``(cart_id, names)``: for every cart with a rule, the first ``k`` consequents by ``pos`` and ``place`` that pass the skip test.
+
+    ``carts`` is ``(cart_id, items)``, ``wanted`` ``(cart_id, items, pos, key)`` with the keys whose rules a cart may use, and ``rules``
+    ``(key, consequent, place)``.  A cart needs no more than ``k`` names of a key.  It looks for them among the key's ``depth`` best rules, which
+    come as one row, and only if too few of these pass does it meet the rest.
+    """
+    def fresh(x: Column) -> Column:
+        return ~(F.array_contains("items", x) | F.exists("items", lambda t: similar_names(t, x)))
+
+    best = rules.groupBy("key", "consequent").agg(F.min("place").alias("place"))
+    ranked = store(top_per_group(best, ["key"], [F.col("place").asc()], 2**31 - 1, "at"))
+    lists = ranked.filter(F.col("at") <= depth).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "consequent"))).alias("listed"))
+    passed = F.slice(F.filter("listed", lambda r: fresh(r["consequent"])), 1, k)
+    tried = store(wanted.join(lists, "key").select(
+        "cart_id", "pos", "key", (F.size("listed") == depth).alias("more"),
+        F.transform(passed, lambda r: F.struct(F.col("pos"), r["place"].alias("place"), r["consequent"].alias("consequent"))).alias("found"),
+    ))
+    found, short = tried.select("cart_id", "found"), tried.filter(F.col("more") & (F.size("found") < k))
+    if not short.isEmpty():
+        rest = short.select("cart_id", "pos", "key").join(ranked.filter(F.col("at") > depth), "key").join(carts, "cart_id")
+        rest = top_per_group(rest.filter(fresh(F.col("consequent"))), ["cart_id", "key", "pos"], [F.col("place").asc()], k, "_r")
+        found = found.unionByName(rest.select("cart_id", F.array(F.struct("pos", "place", "consequent")).alias("found")))
+    every = found.groupBy("cart_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    return every.select("cart_id", F.slice(F.array_distinct("found.consequent"), 1, k).alias("names"))
 
 
 def _pad_exact(state: DataFrame, ranked: DataFrame, source: str | Column, k: int, when: Column, depth: int,
@@ -151,28 +184,15 @@ def recommend_tiered(
     otherwise from 'department' (names sharing a department with a known cart
     item, or all names when none is known), then 'popular'.
     """
-    pairs = business_pairs(rules, min_confidence, min_lift)
-    live = carts.filter(F.size("items") > 0).select("cart_id", "items")
-    exploded = live.select("cart_id", "items", F.posexplode("items").alias("pos", "antecedent"))
-    hits = exploded.join(pairs, "antecedent")
-    matched = hits.select("cart_id").distinct().withColumn("_matched", F.lit(True))
-    kept = hits.filter(
-        ~(F.array_contains("items", F.col("consequent")) | F.exists("items", lambda t: similar_names(t, F.col("consequent"))))
-    )
-    best = top_per_group(kept, ["cart_id", "consequent"], [F.col("pos").asc(), *_order_cols()], 1, "_d")
-    chosen = (
-        top_per_group(best, ["cart_id"], [F.col("pos").asc(), *_order_cols()], top_k, "_r")
-        .groupBy("cart_id")
-        .agg(F.sort_array(F.collect_list(F.struct("_r", "consequent"))).alias("_c"))
-        .select("cart_id", F.transform("_c", lambda c: F.struct(c["consequent"].alias("item"), F.lit("rules").alias("source"))).alias("_recs"))
-    )
+    pairs = placed_rules(business_pairs(rules, min_confidence, min_lift))
+    live = store(carts.filter(F.size("items") > 0).select("cart_id", "items"))
+    wanted = live.select("cart_id", "items", F.posexplode("items").alias("pos", "key"))
+    chosen = suggested(live, wanted, pairs.withColumnRenamed("antecedent", "key"), top_k)
+    recs = F.transform("names", lambda name: F.struct(name.alias("item"), F.lit("rules").alias("source")))
     empty = F.array().cast("array<struct<item:string,source:string>>")
-    state = (
-        live.join(chosen, "cart_id", "left").join(matched, "cart_id", "left")
-        .select("cart_id", "items", F.coalesce("_recs", empty).alias("recs"), F.coalesce("_matched", F.lit(False)).alias("matched"))
-        .withColumn("chosen", F.transform("recs", lambda r: r["item"]))
-    )
-    state = cut(state)
+    state = store(live.join(chosen, "cart_id", "left").select(
+        "cart_id", "items", F.coalesce(recs, empty).alias("recs"), F.col("names").isNotNull().alias("matched")
+    )).withColumn("chosen", F.col("recs.item"))
 
     ranked = cut(ranked_names(popularity))
     top_names = [r["name"] for r in ranked.filter(F.col("prank") <= pad_depth).orderBy("prank").collect()]
@@ -182,27 +202,29 @@ def recommend_tiered(
     depts = name_departments.select(
         F.col("product_name").alias("name"), F.coalesce(F.col("department"), F.lit(NO_DEPARTMENT)).alias("department")
     ).distinct()
-    known = live.select("cart_id", F.explode("items").alias("name")).join(depts, "name")
-    cart_depts = known.select("cart_id", "department").distinct()
-    has_known = known.select("cart_id").distinct().withColumn("_known", F.lit(True))
-    state = state.join(has_known, "cart_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
+    known = state.filter(~F.col("matched")).select("cart_id", F.explode("items").alias("name")).join(depts, "name")
+    cart_depts = store(known.groupBy("cart_id").agg(F.array_sort(F.collect_set("department")).alias("_depts")))
     dept_ranked = ranked.join(depts, "name")
     top_by_dept = rank_within(dept_ranked, ["department"], [("prank", True)], "_dr").filter(F.col("_dr") <= pad_depth)
     # The first pad_depth names of the union of per-department top lists are exactly
     # the first pad_depth names of the cart's departments; later ones go to the exact pass.
+    # Carts with the same departments share one list.
     dept_lists = (
-        cart_depts.join(top_by_dept, "department")
-        .select("cart_id", "name", "prank").distinct()
-        .groupBy("cart_id")
+        cart_depts.select("_depts").distinct().select("_depts", F.explode("_depts").alias("department"))
+        .join(top_by_dept, "department")
+        .select("_depts", "name", "prank").distinct()
+        .groupBy("_depts")
         .agg(F.sort_array(F.collect_list(F.struct("prank", "name"))).alias("_dl"))
-        .select("cart_id", F.slice(F.transform("_dl", lambda d: d["name"]), 1, pad_depth).alias("_dept_list"))
+        .select("_depts", F.slice(F.transform("_dl", lambda d: d["name"]), 1, pad_depth).alias("_dept_list"))
     )
-    state = cut(state.join(dept_lists, "cart_id", "left"))
+    state = state.join(cart_depts.join(dept_lists, "_depts", "left"), "cart_id", "left").withColumn("_known", F.col("_depts").isNotNull())
     use_dept = ~F.col("matched")
     dept_known = use_dept & F.col("_known")
     need = F.greatest(F.lit(top_k) - F.size("recs"), F.lit(0))
     picked = F.slice(F.filter(F.coalesce("_dept_list", F.array().cast("array<string>")), lambda x: ~_excluded(x)), 1, need)
-    state = _append(state, F.when(dept_known, picked).otherwise(F.array().cast("array<string>")), "department", top_k)
+    picked = F.when(dept_known, picked).otherwise(F.array().cast("array<string>"))
+    state = _append(state.withColumn("_dept_picked", picked).drop("_depts", "_dept_list"), F.col("_dept_picked"), "department", top_k).drop("_dept_picked")
+    cart_depts = cart_depts.select("cart_id", F.explode("_depts").alias("department"))
     state = _pad_exact(state, dept_ranked, "department", top_k, dept_known, 0, cart_depts)
     # Carts without a matched rule or a known item: their department tier is every
     # name in popularity order, the same list as the popular tier.
@@ -287,8 +309,6 @@ def recommend_fuzzy(
     # Fallback: distinct consequents of all business rules by their best rule.
     all_pairs = business_pairs(rules, None, None)
     by_cons = top_per_group(all_pairs, ["consequent"], _order_cols(), 1, "_d")
-    from ..functions.ordering import global_rank
-
     ranked = global_rank(
         by_cons.select(F.col("consequent").alias("name"), "expected_revenue", "lift", "confidence"),
         [("expected_revenue", False), ("lift", False), ("confidence", False), ("name", True)], "prank",

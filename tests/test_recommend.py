@@ -7,6 +7,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.operators import recommend as K
 from basketlens.plans import recommend as jobs
@@ -246,3 +247,30 @@ def test_short_list_of_popular_names_changes_nothing(spark, data_root):
     inputs = (K.cart_items(t.cart_requests), import_rules(t.rule_exports), popularity(t), name_departments(t))
     short, whole = (K.recommend_tiered(*inputs, pad_depth=depth).collect() for depth in (1, K.PAD_DEPTH))
     assert len(whole) > 0 and sorted(map(tuple, short)) == sorted(map(tuple, whole))
+
+
+def test_cart_that_skips_the_best_rules_gets_the_others(spark):
+    """A short list of rules decides most carts, and the rest of the rules the others: the length changes nothing."""
+    carts = spark.createDataFrame([(1, ["Tea", "Mug A", "Mug B"]), (2, ["Tea"]), (3, ["Soap"])], "cart_id long, items array<string>")
+    wanted = carts.select("cart_id", "items", F.posexplode("items").alias("pos", "key"))
+    rules = spark.createDataFrame([("Tea", name, place) for place, name in enumerate(["Mug A", "Mug B", "Rum", "Milk", "Oats"])],
+                                  "key string, consequent string, place int")
+    expected = {1: ["Rum", "Milk"], 2: ["Mug A", "Mug B"]}
+    for depth in (1, 2, 64):
+        assert {r.cart_id: r.names for r in K.suggested(carts, wanted, rules, 2, depth).collect()} == expected
+
+
+def test_carts_share_the_lists_of_their_departments(spark):
+    """Two carts of the same departments, and one of another, are filled from the names of their own."""
+    carts = spark.createDataFrame([(1, ["Tea"]), (2, ["Tea"]), (3, ["Soap"])], "cart_id long, items array<string>")
+    metrics = "confidence double, lift double, expected_revenue double"
+    rules = spark.createDataFrame([], f"antecedents array<string>, consequents array<string>, {metrics}")
+    shelf = [("Tea", "drinks", 9), ("Milk", "drinks", 8), ("Soap", "bath", 7), ("Towel", "bath", 6)]
+    popularity = spark.createDataFrame([(name, n) for name, _, n in shelf], "product_name string, popularity long")
+    departments = spark.createDataFrame([(name, d) for name, d, _ in shelf], "product_name string, department string")
+    rows = K.recommend_tiered(carts, rules, popularity, departments, top_k=2).collect()
+    found = {(r.cart_id, r["rank"]): (r.item, r.source) for r in rows}
+    assert found == {
+        (1, 1): ("Milk", "department"), (1, 2): ("Soap", "popular"), (2, 1): ("Milk", "department"), (2, 2): ("Soap", "popular"),
+        (3, 1): ("Towel", "department"), (3, 2): ("Tea", "popular"),
+    }
