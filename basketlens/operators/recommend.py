@@ -289,22 +289,16 @@ def recommend_fuzzy(
         .agg(F.sort_array(F.collect_list(F.struct("pos", "item"))).alias("_n"))
         .select("cart_id", F.transform("_n", lambda x: x["item"]).alias("items"))
     )
-    norm = cut(norm)
-    pairs = business_pairs(rules, min_confidence, min_lift).withColumn("_la", F.lower("antecedent"))
-    terms = norm.select("cart_id", F.explode(F.array_distinct(F.transform("items", F.lower))).alias("_lt"))
-    distinct_terms = terms.select("_lt").distinct()
-    ants = pairs.select("_la").distinct()
-    term_hits = contains_join(distinct_terms, "_lt", ants, "_la").select("_lt", "_la").distinct()
-    cand = terms.join(term_hits, "_lt").select("cart_id", "_la").distinct().join(pairs, "_la")
-    cand = cand.join(norm, "cart_id").withColumn("chosen", F.array().cast("array<string>"))
-    cand = cand.filter(
-        ~(F.array_contains("items", F.col("consequent")) | F.exists("items", lambda t: similar_names(t, F.col("consequent"))))
+    norm = store(norm)
+    pairs = placed_rules(business_pairs(rules, min_confidence, min_lift)).withColumn("_la", F.lower("antecedent"))
+    terms = norm.select("cart_id", "items", F.lit(0).alias("pos"), F.explode(F.array_distinct(F.transform("items", F.lower))).alias("key"))
+    # The rules of a term are found and ranked once, not for every cart that holds it.
+    hits = contains_join(terms.select("key").distinct(), "key", pairs.select("_la").distinct(), "_la").select("key", "_la").distinct()
+    names = store(suggested(norm, terms, hits.join(pairs, "_la"), top_k).filter(F.size("names") > 0))
+    picked = names.select("cart_id", F.posexplode("names").alias("pos", "item")).select(
+        "cart_id", (F.col("pos") + 1).cast("int").alias("rank"), "item", F.lit("rules").alias("source")
     )
-    best = top_per_group(cand, ["cart_id", "consequent"], _order_cols(), 1, "_d")
-    picked = cut(top_per_group(best, ["cart_id"], _order_cols(), top_k, "rank").select(
-        "cart_id", "rank", F.col("consequent").alias("item"), F.lit("rules").alias("source")
-    ))
-    answered = picked.select("cart_id").distinct()
+    answered = names.select("cart_id")
     rest = norm.join(answered, "cart_id", "left_anti")
     # Fallback: distinct consequents of all business rules by their best rule.
     all_pairs = business_pairs(rules, None, None)
